@@ -79,17 +79,18 @@ def normalize_severity(df: DataFrame, col: str = "Severity", labels: list[str] =
     return df.withColumn(col, title_case(F.col(col))).filter(F.col(col).isin(*labels))
 
 
-def clean_trials_full(parsed: DataFrame, keys: list[str] = JOIN_KEYS) -> DataFrame:
+def clean_trials_full(parsed: DataFrame, keys: list[str] = JOIN_KEYS, order: list[str] = LANDING_ORDER,
+                      ids: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Full-profile enrolment cleaning, in this order: numbers, dates, day offset over all rows, BMI range,
-    biomarker present, keys present, first row per key in landing order."""
+    biomarker present, keys present, first row per key in landing order (``order``)."""
     df = coerce_numeric(parsed, TRIAL_NUMERIC)
     df = coerce_date(df)
     df = days_since_first(df)
     df = filter_range(df, "BMI", *BMI_RANGE)
     df = drop_missing(df, ["BiomarkerLevel"])
     df = drop_missing(df, keys)
-    df = dedupe_first(df, keys)
-    return df.select("line_id", *TRIAL_COLUMNS, "EnrollmentDays")
+    df = dedupe_first(df, keys, order)
+    return df.select(*ids, *TRIAL_COLUMNS, "EnrollmentDays")
 
 
 def clean_trials_lean(psa: DataFrame, keys: list[str] = JOIN_KEYS) -> DataFrame:

@@ -42,12 +42,12 @@ def risk_flags(df: DataFrame) -> DataFrame:
     })
 
 
-def derive_features_full(joined: DataFrame) -> DataFrame:
-    """Valid labels, required measures, age and BMI bins and three flags; 22 columns."""
+def derive_features_full(joined: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Valid labels, required measures, age and BMI bins and three flags; 22 columns (plus ``carry``)."""
     df = normalize_severity(joined)
     df = drop_missing(df, REQUIRED_MEASURES)
     df = risk_flags(df.withColumn("AgeGroup", age_group()).withColumn("BMI_Category", bmi_category()))
-    return df.select(*FULL_COLUMNS)
+    return df.select(*FULL_COLUMNS, *carry)
 
 
 def derive_features_lean(joined: DataFrame) -> DataFrame:

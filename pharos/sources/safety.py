@@ -10,19 +10,25 @@ from pharos.functions.text import strip_ws
 from pharos.spec import SAFETY_COLUMNS
 
 
-def _checked(raw: Column, what: Column) -> Column:
-    """The raw record when it is one JSON object; otherwise the job fails at this row."""
-    return F.when(is_json_object(raw), raw).otherwise(
+def _checked(raw: Column, what: Column, skip: Column | None = None) -> Column:
+    """The raw record when it is one JSON object, null when ``skip`` holds; otherwise the job fails.
+
+    The skip test sits inside the expression because Catalyst may evaluate pushed-down filters on parsed
+    fields before the filter that removes skipped rows.
+    """
+    skip = raw.isNull() if skip is None else (raw.isNull() | skip)
+    return F.when(skip, F.lit(None).cast("string")).when(is_json_object(raw), raw).otherwise(
         F.raise_error(F.concat(F.lit("safety record is not a JSON object: "), what))
     )
 
 
-def object_fields(raw: Column, fields: list[str]) -> list[Column]:
-    """Named fields of a JSON object as text: strings as they are, numbers in JSON notation, booleans
-    as true/false, a missing key or JSON null as null. Keys match case-sensitively; others are dropped."""
+def _with_fields(df: DataFrame, keep: list[str], raw: Column, fields: list[str]) -> DataFrame:
+    """Parse each record once into a struct, then expand the named fields as text: strings as they are,
+    numbers in JSON notation, booleans as true/false, a missing key or JSON null as null. Keys match
+    case-sensitively; others are dropped."""
     schema = ", ".join(f"`{f}` string" for f in fields)
-    parsed = F.from_json(raw, schema)
-    return [parsed[f].alias(f) for f in fields]
+    parsed = df.select(*keep, F.from_json(raw, schema).alias("__obj"))
+    return parsed.select(*keep, *[F.col("__obj")[f].alias(f) for f in fields])
 
 
 def parse_safety_records(landed: DataFrame, fields: list[str] = SAFETY_COLUMNS) -> DataFrame:
@@ -30,7 +36,7 @@ def parse_safety_records(landed: DataFrame, fields: list[str] = SAFETY_COLUMNS)
     records = landed.filter(F.col("raw_json").isNotNull())
     where = F.concat_ws(" ", F.col("file_name"), F.col("created_at").cast("string"), F.col("record_no").cast("string"))
     raw = _checked(F.col("raw_json"), where)
-    return records.select("file_name", "created_at", "record_no", *object_fields(raw, fields))
+    return _with_fields(records, ["file_name", "created_at", "record_no"], raw, fields)
 
 
 def read_safety_files(lines: DataFrame, fields: list[str] = SAFETY_COLUMNS) -> DataFrame:
@@ -38,8 +44,8 @@ def read_safety_files(lines: DataFrame, fields: list[str] = SAFETY_COLUMNS) -> D
     s = strip_ws(F.col("raw_json"))
     body = lines.filter(F.col("file_name").endswith(".jsonl")).withColumn("s", s).filter(F.col("s").isNotNull() & (F.col("s") != ""))
     where = F.concat_ws(" ", F.col("file_name"), F.col("created_at").cast("string"), F.col("line_no").cast("string"))
-    raw = _checked(F.col("s"), where)
-    return body.select("file_name", "created_at", "line_no", *object_fields(raw, fields))
+    raw = _checked(F.col("s"), where, skip=(F.col("s") == "") | ~F.col("file_name").endswith(".jsonl"))
+    return _with_fields(body, ["file_name", "created_at", "line_no"], raw, fields)
 
 
 def scan_jsonl(spark: SparkSession, path: str, fields: list[str] = SAFETY_COLUMNS) -> DataFrame:
