@@ -13,6 +13,14 @@ from pharos.sources import landing
 from pharos.spec import JOIN_KEYS, SAFETY_COLUMNS, TRIAL_COLUMNS, TRIAL_NUMERIC
 
 
+# Reference SQL (DuckDB) for validate_inputs' trial width check: lines wider than twelve comma fields.
+WIDE_TRIAL_LINES_SQL = """
+SELECT count(*) FILTER (WHERE len(string_split(raw_csv, ',')) > 12) AS wide
+FROM (SELECT regexp_replace(raw_csv, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS raw_csv FROM trial_lines WHERE line_no <> 1)
+WHERE raw_csv <> ''
+"""
+
+
 def _count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 

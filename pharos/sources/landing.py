@@ -15,6 +15,14 @@ from pharos.operators.ordering import position_within
 
 FILE_KEY = ["file_name", "created_at"]
 
+# Reference SQL (DuckDB) for the enrolment landing: header dropped, edges stripped, blank lines dropped.
+LAND_TRIAL_LINES_SQL = """
+SELECT line_id, raw_csv, created_at FROM (
+  SELECT line_id, regexp_replace(raw_csv, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS raw_csv, created_at
+  FROM trial_lines WHERE line_no <> 1
+) WHERE raw_csv IS NOT NULL AND raw_csv <> ''
+"""
+
 
 def land_trial_lines(lines: DataFrame, raw: str = "raw_csv") -> DataFrame:
     """Drop each file's header (line 1), strip white space, drop blank or null lines.
