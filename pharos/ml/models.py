@@ -124,7 +124,10 @@ def fit_candidate(name: str, prep: Preparation, prep_model: PipelineModel, prepa
         return FittedModel(name, _finish(prep_model, [], clf.fit(prepared_train), classes), classes, prep)
     if name == "RandomForest":
         clf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, numTrees=300,
-                                     impurity="gini", featureSubsetStrategy="sqrt", maxDepth=30, seed=seed)
+                                     impurity="gini", featureSubsetStrategy="sqrt", maxDepth=30, seed=seed,
+                                     # Engine settings only: deep trees train faster with cached node ids
+                                     # and more nodes split per pass over the data.
+                                     cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024)
         return FittedModel(name, _finish(prep_model, [], clf.fit(prepared_train), classes), classes, prep)
     if name == "GradientBoosting":
         gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxIter=100, stepSize=0.1, maxDepth=3, seed=seed)
