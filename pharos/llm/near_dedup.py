@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharos.llm.graph import connected_components
-from pharos.llm.storage import saved
+from pharos.llm.storage import saved, thinned
 from pharos.llm.words import shingle_set
 from pharos.sources.tables import read_table
 
@@ -168,7 +168,8 @@ def mark_near_duplicates(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
     distinct = classes.filter("first_id IS NOT NULL").select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
     families = connected_components(_candidates(distinct, similar / 100))
     families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
-    members = docs.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id")
+    families = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
+    members = thinned(docs, families, "doc_id").join(families, "doc_id")
     members = saved(members.mapInArrow(_sets, "doc_id long, family long, shingles binary"), "families")
     links = _cells(members, similar / 100).groupBy("family", "cell").applyInPandas(
         lambda cell: _compare(cell[["doc_id", "shingles"]], similar), "a long, b long")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pharos.session import workspace
 
+#: Ids are numbered by hash; so many numbers exist, which bounds what ``thinned`` broadcasts.
+ID_NUMBERS = 1 << 20
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the session's shared checkpoint folder and read back.
@@ -23,3 +27,13 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def thinned(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``df`` without most rows whose ``key`` is not in ``wanted``, so that a join of the two moves less.
+
+    Rows that share a number with a wanted key remain, so the join is still needed.
+    """
+    number = F.pmod(F.xxhash64(key), F.lit(ID_NUMBERS)).cast("int")
+    mark = free_name(df, "number")
+    return df.withColumn(mark, number).join(F.broadcast(wanted.select(number.alias(mark)).distinct()), mark, "left_semi").drop(mark)
