@@ -24,24 +24,24 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``docs`` must give its rows in the same order whenever it is read, as files do.
     """
     docs = docs.drop("keep_id", "group_size", "kept")
-    row, near, digest = (free_name(docs, n) for n in ("row_number", "group_number", "digest"))
+    row, near, crowd, digest, best = (free_name(docs, n) for n in ("row_number", "group_number", "crowded", "digest", "best"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     numbered = docs.withColumn(row, F.monotonically_increasing_id()).withColumn(
         near, F.pmod(F.xxhash64(F.length(text), F.xxhash64(F.substring(text, 1, HEAD_CHARS))), F.lit(GROUP_NUMBERS)).cast("int"))
-    crowded = numbered.groupBy(near).count().filter("count > 1").select(near, F.lit(True).alias("crowded"))
+    crowded = numbered.groupBy(near).count().filter("count > 1").select(near, F.lit(True).alias(crowd))
     read = numbered.join(F.broadcast(crowded), near, "left")
     # A row that is alone so far gets a key of its own, so that such rows spread over all tasks.
-    keyed = read.withColumn(digest, F.when(F.col("crowded"), F.sha2(text, 256)).otherwise(F.col(row).cast("string")))
-    groups = (keyed.filter("crowded").groupBy(digest)
-              .agg(F.max(F.struct(F.col(id_col).alias("id"), F.col(row).alias("row"))).alias("best"),
+    keyed = read.withColumn(digest, F.when(F.col(crowd), F.sha2(text, 256)).otherwise(F.col(row).cast("string")))
+    groups = (keyed.filter(F.col(crowd)).groupBy(digest)
+              .agg(F.max(F.struct(F.col(id_col).alias("id"), F.col(row).alias("row"))).alias(best),
                    F.count("*").alias("group_size"))
               .filter("group_size > 1"))
     joined = keyed.join(groups, digest, "left")
     return joined.select(
         *[F.col(c) for c in docs.columns],
-        F.when(F.col("best").isNull(), F.col(id_col)).otherwise(F.col("best.id")).alias("keep_id"),
+        F.when(F.col(best).isNull(), F.col(id_col)).otherwise(F.col(best)["id"]).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col(row) == F.col("best.row"), F.lit(True)).alias("kept"))
+        F.coalesce(F.col(row) == F.col(best)["row"], F.lit(True)).alias("kept"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end when one of the named kind starts beside them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
             "option": {"option"}}
+_MARKED = frozenset(("article", "main"))
 _LISTS = frozenset(("ul", "ol", "dl", "table"))
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.S)
@@ -136,8 +137,9 @@ def main_text(page: str | None) -> str:
         return ""
     scores = path_scores(blocks)
     chosen = [p for (p, _), s in zip(blocks, scores) if s >= min(scores.max(), scores.mean() - scores.std())]
-    core = max(zip(blocks, scores), key=lambda x: x[1])[0][0]
-    root = next((core[:k + 1] for k, t in enumerate(core) if t in ("article", "main")), None)
+    # A page that marks its article is taken at its word.
+    core = max(zip(blocks, scores), key=lambda x: (not _MARKED.isdisjoint(x[0][0]), x[1]))[0][0]
+    root = next((core[:k + 1] for k, t in enumerate(core) if t in _MARKED), None)
     if root is None:  # what all chosen paths have in common
         root = core[:-1]
         while any(p[:len(root)] != root for p in chosen):
