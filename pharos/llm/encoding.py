@@ -9,12 +9,13 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that a process remembers; beyond it, it starts anew. About 250 bytes each.
-REMEMBERED = 1_000_000
+#: Words that a process remembers; beyond it, it starts anew. About 200 bytes each.
+REMEMBERED = 500_000
 #: A space before more white space: how such a run is split depends on all of it.
 _RUN = re.compile(r" \s")
+_POINTS = (".", ",")
 #: Texts on which encoding by word must agree with encoding whole texts before it is used.
-_PROBES = ("It's a test, isn't it? 12 345 -- (yes).\nNew line  ends\t here ", " Äpfel 'quoted' naïve x² 漢字 かな. A\n\n b")
+_PROBES = ("It's a test, isn't it. So, 12 345. -- (yes).\nNew line  ends\t here ", " Äpfel 'quoted' naïve x² 漢字 かな. A\n\n b")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -38,6 +39,7 @@ class WordEncoder:
         self.added = [t.content for t in added.values()]
         self.inner: dict[str, bytes] = {}
         self.first: dict[str, bytes] = {}
+        self.points = {p: self._whole(p) for p in _POINTS}
         self.by_word = self.mark is not None and all(self._whole(p) == self._joined([p])[0] for p in _PROBES)
 
     def _whole(self, text: str) -> bytes:
@@ -48,6 +50,8 @@ class WordEncoder:
         if len(known) + len(words) > REMEMBERED:
             known.clear()
         order = list(words)
+        if not order:
+            return
         batch = self.tokenizer.encode_batch_fast([self.mark.join(before + w for w in order)], add_special_tokens=False)
         ids = np.array(batch[0].ids, "<u4")
         marks = np.flatnonzero(ids == self.mark_id) * 4
@@ -55,6 +59,14 @@ class WordEncoder:
         for word, start, end in zip(order, [0, *(marks + 4).tolist()], [*marks.tolist(), len(raw)]):
             known[word] = raw[start:end]
 
+    def _new_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of ``words`` after a space. A full stop or comma after a letter is a token apart, so it is left off first."""
+        bare = {w: w[:-1] if w[-1:] in _POINTS and w[-2:-1].isalpha() else w for w in words}
+        fresh: dict[str, bytes] = {}
+        self._learn(fresh, set(bare.values()) - self.inner.keys(), " ")
+        of = lambda w: fresh[w] if w in fresh else self.inner[w]
+        return fresh | {w: of(b) + self.points[w[-1]] for w, b in bare.items() if b is not w}
+
     def _joined(self, texts: list[str]) -> list[bytes]:
         split = [t.split(" ") for t in texts]
         new_first = {w[0] for w in split} - self.first.keys()
@@ -63,8 +75,7 @@ class WordEncoder:
         found = [list(map(self.inner.get, w[1:])) for w in split]
         new = {word for w, f in zip(split, found) if None in f for word, ids in zip(w[1:], f) if ids is None}
         if new:
-            fresh: dict[str, bytes] = {}
-            self._learn(fresh, new, " ")
+            fresh = self._new_words(new)
             found = [[fresh[word] if ids is None else ids for word, ids in zip(w[1:], f)] if None in f else f
                      for w, f in zip(split, found)]
             if len(self.inner) + len(fresh) > REMEMBERED:

@@ -21,7 +21,7 @@ from pharos.sources.tables import read_table
 #: Tokens of a sequence, and the id that ends a document.
 CAPACITY, END_ID = 4096, 2
 #: Tokens that a task gathers before it packs them (4 bytes each).
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 PACKED_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 

@@ -69,7 +69,9 @@ def train(texts: list[str], labels: list[int], folds: list[int], seed: int = 11)
         features, owners, share = subword_features(words, BUCKETS)
         single, at = np.unique(features, return_inverse=True)
         two, times = np.unique(_pairs(words), return_counts=True)
-        rows.append((single, np.bincount(at, share[owners], len(single)) / max(1, len(words)), two, times / max(1, times.sum())))
+        # Half-size numbers, as this table is the largest that the driver holds.
+        rows.append((single.astype(np.int32), (np.bincount(at, share[owners], len(single)) / max(1, len(words))).astype(np.float32),
+                     two.astype(np.int32), (times / max(1, times.sum())).astype(np.float32)))
     share = np.array([np.mean(labels[learn] == k) if learn.any() else 0.5 for k in (0, 1)]).clip(1e-3)
 
     def odds(row: tuple) -> float:
