@@ -2,7 +2,8 @@
 
 ``try_parse_json`` stops after the first complete value and ignores what follows, so ``{"a":1} xyz`` and two
 JSON lines joined together would both pass. Wrapping the text as ``[text]`` makes trailing content a syntax
-error (it would need a comma), and asking for an array of length one rejects ``1, 2``.
+error (it would need a comma), and asking for an array of length one rejects ``1, 2``. Wrapping it as a field
+too rejects text that closes the array itself and opens another, as in ``1],[2``.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ from pyspark.sql import functions as F
 def is_single_json(col: Column) -> Column:
     """True when the text is exactly one JSON value (surrounding white space allowed); false for null."""
     wrapped = F.concat(F.lit("["), col, F.lit("]"))
-    ok = F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
+    field = F.concat(F.lit('{"v":'), col, F.lit("}"))
+    ok = F.try_parse_json(wrapped).isNotNull() & F.try_parse_json(field).isNotNull() & (F.json_array_length(wrapped) == 1)
     return F.coalesce(ok, F.lit(False))
 
 
 def is_json_object(col: Column) -> Column:
     """True when the text is exactly one JSON object."""
-    return is_single_json(col) & F.ltrim(col).startswith("{")
+    return is_single_json(col) & col.rlike(r"^\s*\{")
 
 
 def is_json_array(col: Column) -> Column:
     """True when the text is exactly one JSON array."""
-    return is_single_json(col) & F.ltrim(col).startswith("[")
+    return is_single_json(col) & col.rlike(r"^\s*\[")

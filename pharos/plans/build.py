@@ -33,6 +33,10 @@ def _cast_like(df: DataFrame, like: DataFrame) -> DataFrame:
     return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
 
 
+#: Values are written as they are: with their outer spaces, and quotes doubled as the readers expect.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def write_split_csv(labelled: DataFrame, run_dir: str, split_col: str = "split") -> DataFrame:
     """Write train and test CSV files (header, no index, nulls as empty fields) under ``run_dir``; return
     the files read back as text and cast to the dataset types, with ``split``."""
@@ -40,11 +44,11 @@ def write_split_csv(labelled: DataFrame, run_dir: str, split_col: str = "split")
     cols = [c for c in labelled.columns if c != split_col]
     for part in ("train", "test"):
         (labelled.filter(F.col(split_col) == part).select(*cols)
-         .write.mode("overwrite").option("header", True).option("nullValue", "")
+         .write.mode("overwrite").option("header", True).option("nullValue", "").options(**EXACT_TEXT)
          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(os.path.join(run_dir, part)))
     back = None
     for part in ("train", "test"):
-        text = (spark.read.option("header", True).option("inferSchema", False).csv(os.path.join(run_dir, part))
+        text = (spark.read.option("header", True).option("inferSchema", False).options(**EXACT_TEXT).csv(os.path.join(run_dir, part))
                 .withColumn(split_col, F.lit(part)))
         back = text if back is None else back.unionByName(text)
     return _cast_like(back, labelled.select(*cols))
@@ -228,7 +232,7 @@ def export_trials_jsonl_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     records = trials.read_trial_files(common.trial_lines(spark, data_dir)).select(*TRIAL_COLUMNS)
     root = workspace(spark, "export")
     records.write.mode("overwrite").option("ignoreNullFields", False).json(os.path.join(root, "trials_jsonl"))
-    records.write.mode("overwrite").option("sep", "\t").option("header", True).option("nullValue", "").csv(
-        os.path.join(root, "trials_tsv"))
+    records.write.mode("overwrite").option("sep", "\t").option("header", True).option("nullValue", "").options(
+        **EXACT_TEXT).csv(os.path.join(root, "trials_tsv"))
     schema = ", ".join(f"`{c}` string" for c in TRIAL_COLUMNS)
     return spark.read.schema(schema).json(os.path.join(root, "trials_jsonl"))

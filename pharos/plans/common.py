@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,4 +67,6 @@ def latest_landing_time(spark: SparkSession, data_dir: str):
     """The latest landing time over both inputs; jobs pin their run clock to it so reruns agree."""
     t = trial_lines(spark, data_dir).select(F.max("created_at").alias("t"))
     s = safety_lines(spark, data_dir).select(F.max("created_at").alias("t"))
-    return t.unionByName(s).select(F.max("t")).first()[0]
+    micros = t.unionByName(s).select(F.unix_micros(F.max("t"))).first()[0]
+    # Collected timestamps are naive times of the local zone, so the instant is carried as a number.
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
