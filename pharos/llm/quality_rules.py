@@ -6,6 +6,7 @@ labelled rows; a second, two-parameter regression on rows that it has not seen c
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,11 +67,13 @@ def train(texts: list[str], labels: list[int], folds: list[int], seed: int = 11)
     rows = []
     for text in texts:
         words = cased_words(text)
-        features, owners, share = subword_features(words, BUCKETS)
+        found = Counter(words)
+        features, owners, share = subword_features(list(found), BUCKETS)
+        share *= np.fromiter(found.values(), np.float64, len(found)) / max(1, len(words))
         single, at = np.unique(features, return_inverse=True)
         two, times = np.unique(_pairs(words), return_counts=True)
         # Half-size numbers, as this table is the largest that the driver holds.
-        rows.append((single.astype(np.int32), (np.bincount(at, share[owners], len(single)) / max(1, len(words))).astype(np.float32),
+        rows.append((single.astype(np.int32), np.bincount(at, share[owners], len(single)).astype(np.float32),
                      two.astype(np.int32), (times / max(1, times.sum())).astype(np.float32)))
     share = np.array([np.mean(labels[learn] == k) if learn.any() else 0.5 for k in (0, 1)]).clip(1e-3)
 
