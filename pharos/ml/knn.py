@@ -42,8 +42,8 @@ def knn_predict(train: DataFrame, query: DataFrame, k: int = 5, target_per_cell:
                 checkpoint=None, max_rings: int | None = None) -> DataFrame:
     """Per query id: ``prediction`` (most common label of the k nearest, ties alphabetical) and ``dk``.
 
-    With ``max_rings`` the search stops after that many rings and keeps the best found so far: an
-    approximate search whose cost no longer depends on how sparse the neighbourhood is.
+    With ``max_rings`` a query row that has ``k`` neighbours after that many rings keeps them, though a closer
+    one may lie farther out; rows that have fewer search on, so each gets ``k`` if there are as many.
 
     ``train`` has (id, label, num, slots); ``query`` has (id, num, slots). ``checkpoint`` (a function
     DataFrame -> DataFrame) cuts lineage between rounds.
@@ -97,8 +97,10 @@ def knn_predict(train: DataFrame, query: DataFrame, k: int = 5, target_per_cell:
         if checkpoint is not None:
             best = checkpoint(best)
         radius = ring * min_w
-        settled = (F.size("cs") >= k) & (F.element_at("cs", k)["d"] <= F.lit(radius))
-        last = ring >= max_ring or not dims or (max_rings is not None and ring >= max_rings)
+        settled = F.size("cs") >= k
+        if max_rings is None or ring < max_rings:
+            settled &= F.try_element_at("cs", F.lit(k))["d"] <= F.lit(radius)
+        last = ring >= max_ring or not dims
         if last:
             done_parts.append(best)
             break

@@ -111,9 +111,20 @@ def _finish(prep_model: PipelineModel, extra: list, clf_model, classes: list[str
         inputCol=PREDICTION, outputCol=PREDICTED, labels=classes)])
 
 
+def spread_rows(rows: DataFrame) -> DataFrame:
+    """Training rows for all cores: a small table is read by few tasks, yet each row costs much work.
+
+    Attributes of the vector's slots are left out; trees would otherwise look up each slot's kind for each row.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows = rows.withMetadata(FEATURES, {})
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def fit_candidate(name: str, prep: Preparation, prep_model: PipelineModel, prepared_train: DataFrame,
                   classes: list[str], seed: int = 42) -> FittedModel:
     """Fit one candidate on already prepared (filled, indexed, assembled, labelled, weighted) rows."""
+    prepared_train = spread_rows(prepared_train)
     n = prepared_train.count()
     if name == "LogisticRegression":
         # sklearn's C = 1 on the summed weighted loss equals Spark's mean loss with regParam 1 / sum(weights).
@@ -127,7 +138,7 @@ def fit_candidate(name: str, prep: Preparation, prep_model: PipelineModel, prepa
                                      impurity="gini", featureSubsetStrategy="sqrt", maxDepth=30, seed=seed,
                                      # Engine settings only: deep trees train faster with cached node ids
                                      # and more nodes split per pass over the data.
-                                     cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=1024)
+                                     cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
         return FittedModel(name, _finish(prep_model, [], clf.fit(prepared_train), classes), classes, prep)
     if name == "GradientBoosting":
         gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxIter=100, stepSize=0.1, maxDepth=3, seed=seed)

@@ -174,7 +174,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_classify_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-nearest-neighbour vote searching only the query's own and adjacent grid cells."""
+    """Five-nearest-neighbour vote from the query's own and adjacent grid cells, or farther ones if these hold too few rows."""
     return _knn(training_set(spark, data_dir, "knn_approx"), max_rings=1)
 
 
