@@ -1,9 +1,8 @@
-"""JSON validity tests that run inside the JVM.
+"""JSON validity tests that run inside the JVM, for texts of any length.
 
-``try_parse_json`` stops after the first complete value and ignores what follows, so ``{"a":1} xyz`` and two
-JSON lines joined together would both pass. Wrapping the text as ``[text]`` makes trailing content a syntax
-error (it would need a comma), and asking for an array of length one rejects ``1, 2``. Wrapping it as a field
-too rejects text that closes the array itself and opens another, as in ``1],[2``.
+The JSON functions stop after the first complete value and ignore what follows, so ``{"a":1} xyz`` and two JSON
+lines joined together would both pass. Wrapped as ``[text]``, trailing content is a syntax error or a second
+element; wrapped as a field too, text that closes the array itself and opens another (``1],[2``) fails.
 """
 
 from __future__ import annotations
@@ -12,12 +11,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _single_quoted(col: Column) -> Column:
+    """True when an apostrophe stands outside double-quoted strings, which the JSON functions would let pass."""
+    unescaped = F.regexp_replace(col, r"(?s)\\.", "")
+    return col.contains("'") & F.regexp_replace(unescaped, '"[^"]*+"', "").contains("'")
+
+
 def is_single_json(col: Column) -> Column:
     """True when the text is exactly one JSON value (surrounding white space allowed); false for null."""
-    wrapped = F.concat(F.lit("["), col, F.lit("]"))
-    field = F.concat(F.lit('{"v":'), col, F.lit("}"))
-    ok = F.try_parse_json(wrapped).isNotNull() & F.try_parse_json(field).isNotNull() & (F.json_array_length(wrapped) == 1)
-    return F.coalesce(ok, F.lit(False))
+    one_element = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    one_field = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), col, F.lit("}")))) == 1
+    return F.coalesce(one_element, F.lit(False)) & F.coalesce(one_field, F.lit(False)) & ~_single_quoted(col)
 
 
 def is_json_object(col: Column) -> Column:

@@ -14,6 +14,8 @@ from pharos.functions.text import strip_ws
 from pharos.operators.ordering import position_within
 
 FILE_KEY = ["file_name", "created_at"]
+#: Lets a JSON string be as long as a Spark string can be.
+LONG_STRINGS = {"maxStringLen": str(2**31 - 1)}
 
 # Reference SQL (DuckDB) for the enrolment landing: header dropped, edges stripped, blank lines dropped.
 LAND_TRIAL_LINES_SQL = """
@@ -85,15 +87,18 @@ def _document_records(lines: DataFrame, raw: str) -> DataFrame:
     )
     docs = lines.groupBy(*FILE_KEY).agg(text_lines.alias("ls")).withColumn("text", F.array_join("ls", "\n"))
     valid = is_single_json(F.col("text"))
-    as_strings = F.from_json(F.col("text"), "array<string>")
+    as_strings = F.from_json(F.col("text"), "array<string>", LONG_STRINGS)
     as_variants = F.try_variant_get(F.try_parse_json(F.col("text")), "$", "array<variant>")
     # Objects and arrays keep their key order through the string form; scalars need their JSON spelling.
-    elements = F.zip_with(
+    spelled = F.zip_with(
         as_strings,
         as_variants,
         lambda st, v: F.when(F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"), st).otherwise(F.to_json(v)),
     )
-    single = F.array(F.element_at(F.from_json(F.concat(F.lit("["), F.col("text"), F.lit("]")), "array<string>"), 1))
+    # Variants refuse very long documents and repeated keys; the string form then stands for scalars too.
+    unread = F.raise_error(F.concat(F.lit("JSON document cannot be split into records: "), F.col("file_name")))
+    elements = F.coalesce(spelled, as_strings, unread.cast("array<string>"))
+    single = F.array(F.element_at(F.from_json(F.concat(F.lit("["), F.col("text"), F.lit("]")), "array<string>", LONG_STRINGS), 1))
     nonblank_lines = F.filter(F.transform(F.col("ls"), lambda x: strip_ws(x)), lambda x: x != "")
     records = (
         F.when(valid & is_json_array(F.col("text")), elements)

@@ -4,6 +4,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from pharos.functions.json_text import is_single_json
 from pharos.sources import landing, safety, trials
 
 T0 = dt.datetime(2024, 1, 1)
@@ -33,6 +34,7 @@ def test_land_safety_layouts(spark):
         ("lines.jsonl", '{"a": 1}\n\n   \n{"a": 2}\r'),
         ("arr2.json", '[{"a": 1},\n {"a": 2}, {"a": 3}]'),
         ("bad.jsonl", '{"a": 1\n{"a": 2}'),
+        ("blank_first.json", '\n\t[{"a": 1, "a": 2},\n{"a": 3}]'),
     ]
     out = landing.land_safety_records(_lines(spark, files)).collect()
     by = {}
@@ -45,6 +47,14 @@ def test_land_safety_layouts(spark):
     assert sorted(by["lines.jsonl"]) == [(1, '{"a": 1}'), (2, '{"a": 2}')]
     assert [json.loads(x)["a"] for _, x in sorted(by["arr2.json"])] == [1, 2, 3]
     assert sorted(by["bad.jsonl"]) == [(1, '{"a": 1'), (2, '{"a": 2}')]
+    assert [json.loads(x) for _, x in sorted(by["blank_first.json"])] == [{"a": 2}, {"a": 3}]
+
+
+def test_single_json_values(spark):
+    good = ['{"a": 1}', '{"a": 1, "a": 2}', """{"a": "it's \\\" so"}""", " \n\t[1]", "null"]
+    bad = ['{"a": 1}],[{"b": 2}', "1, 2", '1}, {"b": 2', '{"a": 1} x', "{'a': 1}", "", '{"a":', '{"a": 1}}', '1, "v": 2', None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_single_json(F.col("t")).alias("ok"))
+    assert {r.t: r.ok for r in rows.collect()} == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
 
 
 def test_parse_trial_lines_quotes_and_tokens(spark):
