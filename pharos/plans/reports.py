@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pharos.functions.dates import parse_date
 from pharos.functions.json_text import is_json_object
 from pharos.functions.numbers import unusable_number
-from pharos.plans import common
+from pharos.functions.text import strip_ws, title_case
+from pharos.operators import clean
+from pharos.plans import common, parsing
 from pharos.sources import landing
-from pharos.spec import JOIN_KEYS, SAFETY_COLUMNS, TRIAL_COLUMNS, TRIAL_NUMERIC
+from pharos.spec import JOIN_KEYS, MAX_EVENT_DAYS, SAFETY_COLUMNS, SEVERITY_LABELS, TRIAL_COLUMNS, TRIAL_NUMERIC
 
 
 # Reference SQL (DuckDB) for validate_inputs' trial width check: lines wider than twelve comma fields.
@@ -207,3 +209,56 @@ def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
         check("target_present", with_target > 0, no_target),
     )
     return t.select(F.inline(checks))
+
+
+def site_severity(parsed: DataFrame) -> DataFrame:
+    """Per landing site, its records, its distinct clean events, and how many of these are labelled and severe.
+
+    ``parsed`` has ``file_name`` and the safety fields. The site is the folder that holds the file. Copies are
+    counted together first, so a large site is combined before the shuffle.
+    """
+    folders = F.split("file_name", "/")
+    rows = parsed.select(F.when(F.size(folders) >= 3, F.try_element_at(folders, F.lit(-2))).alias("site"), *SAFETY_COLUMNS)
+    rows = clean.coerce_numeric(rows.withColumn("Severity", title_case(F.col("Severity"))), ["EventDurationDays"])
+    copies = clean.dedupe_rows(rows, ["site", *SAFETY_COLUMNS], count_col="copies")
+    event = F.coalesce(F.col("EventDurationDays") <= MAX_EVENT_DAYS, F.lit(True))
+    for key in JOIN_KEYS:
+        event &= F.col(key).isNotNull()
+    out = copies.groupBy("site").agg(
+        F.sum("copies").alias("records"),
+        _count_if(event).alias("events"),
+        _count_if(event & F.col("Severity").isin(*SEVERITY_LABELS)).alias("labelled"),
+        _count_if(event & (F.col("Severity") == "Severe")).alias("severe"),
+    )
+    return out.withColumn("severe_share", F.when(F.col("labelled") > 0, F.col("severe") / F.col("labelled")))
+
+
+def severity_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safety events and their severe share per landing site, to watch data quality by source."""
+    return site_severity(common.parsed_safety(spark, data_dir))
+
+
+def event_incidence(enrolments: DataFrame, events: DataFrame) -> DataFrame:
+    """Share of a study arm's patients with each event type, against the other drugs of the study.
+
+    ``enrolments`` has one row per study, patient and drug. An event counts once per enrolment, whatever the
+    case and padding of its type; events without a type or an enrolment are left out. The windows run over
+    counts per study and drug, not over patients.
+    """
+    arm, kind = ["StudyID", "DrugName"], F.lower(strip_ws(F.col("EventType")))
+    enrolled = enrolments.filter("StudyID IS NOT NULL AND DrugName IS NOT NULL").groupBy(*arm).agg(F.count(F.lit(1)).alias("enrolled"))
+    study = Window.partitionBy("StudyID")
+    enrolled = enrolled.withColumn("other_enrolled", F.sum("enrolled").over(study) - F.col("enrolled"))
+    having = events.select(*JOIN_KEYS, kind.alias("EventType")).filter("EventType <> ''").distinct()
+    affected = having.join(enrolments.select(*JOIN_KEYS), JOIN_KEYS).groupBy(*arm, "EventType").agg(F.count(F.lit(1)).alias("affected"))
+    same_type = Window.partitionBy("StudyID", "EventType")
+    affected = affected.withColumn("other_affected", F.sum("affected").over(same_type) - F.col("affected"))
+    incidence, other = F.col("affected") / F.col("enrolled"), F.col("other_affected") / F.col("other_enrolled")
+    return affected.join(enrolled, arm).select(
+        *arm, "EventType", "enrolled", "affected", incidence.alias("incidence"), "other_enrolled", "other_affected",
+        F.when(F.col("other_affected") > 0, incidence / other).alias("risk_ratio"))
+
+
+def adverse_event_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of enrolled patients with each adverse event, per study and drug, with the risk ratio."""
+    return event_incidence(parsing.dedupe_trials_first(spark, data_dir), common.parsed_safety(spark, data_dir))

@@ -187,22 +187,28 @@ def _knn_accuracy(ts: TrainingSet, test: DataFrame | None = None) -> float:
     return models.accuracy_of(pred.withColumnRenamed("prediction", "__pred"), TARGET)
 
 
-def _leaderboard(ts: TrainingSet, evaluate_on: DataFrame) -> dict[str, tuple[float, models.FittedModel | None]]:
-    out = {}
+def _leaderboard(ts: TrainingSet, *row_sets: DataFrame, keep: str | None = None) -> tuple[dict[str, list[float]], models.FittedModel | None]:
+    """Accuracy of each candidate on each of ``row_sets``, and the fitted model named ``keep``.
+
+    The other models are let go once scored, as a forest of deep trees takes much driver memory.
+    """
+    board, kept = {}, None
     for name in models.CANDIDATES:
         if name == "KNN":
-            out[name] = (_knn_accuracy(ts, evaluate_on), None)
-        else:
-            fitted = models.fit_candidate(name, ts.prep, ts.prep_model, ts.prepared_train, ts.classes, SPLIT_SEED)
-            out[name] = (models.accuracy_of(fitted.predict(evaluate_on), TARGET), fitted)
-    return out
+            board[name] = [_knn_accuracy(ts, rows) for rows in row_sets]
+            continue
+        fitted = models.fit_candidate(name, ts.prep, ts.prep_model, ts.prepared_train, ts.classes, SPLIT_SEED)
+        board[name] = [models.accuracy_of(fitted.predict(rows), TARGET) for rows in row_sets]
+        kept = fitted if name == keep else kept
+        del fitted
+    return board, kept
 
 
 def train_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five candidates on the same prepared rows; the first (logistic regression) is chosen and saved."""
     ts = training_set(spark, data_dir, "candidates")
-    board = _leaderboard(ts, ts.test)
-    models.save_model(board["LogisticRegression"][1], os.path.join(ts.root, "model"))
+    board, chosen = _leaderboard(ts, ts.test, keep=models.CANDIDATES[0])
+    models.save_model(chosen, os.path.join(ts.root, "model"))
     rows = [(name, rank, float(board[name][0]), rank == 1) for rank, name in enumerate(models.CANDIDATES, start=1)]
     return spark.createDataFrame(rows, "model string, rank int, test_accuracy double, chosen boolean")
 
@@ -318,15 +324,11 @@ def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     inner = _write_read(inner, os.path.join(root, "inner"))
     ts_val = prepare(inner, os.path.join(root, "validation"))
     test = labelled.filter(F.col("split") == "test")
-    val_board = _leaderboard(ts_val, ts_val.test)
-    test_board = {}
-    for name in models.CANDIDATES:
-        fitted = val_board[name][1]
-        test_board[name] = _knn_accuracy(ts_val, test) if fitted is None else models.accuracy_of(fitted.predict(test), TARGET)
-    best = max(models.CANDIDATES, key=lambda m: (val_board[m][0], -models.CANDIDATES.index(m)))
+    board, _ = _leaderboard(ts_val, ts_val.test, test)
+    best = max(models.CANDIDATES, key=lambda m: (board[m][0], -models.CANDIDATES.index(m)))
     if best != "KNN":
         ts_full = prepare(labelled, os.path.join(root, "final"))
         chosen = models.fit_candidate(best, ts_full.prep, ts_full.prep_model, ts_full.prepared_train, ts_full.classes)
         models.save_model(chosen, os.path.join(root, "runs", "model"))
-    rows = [(m, float(val_board[m][0]), float(test_board[m]), m == best) for m in models.CANDIDATES]
+    rows = [(m, float(board[m][0]), float(board[m][1]), m == best) for m in models.CANDIDATES]
     return spark.createDataFrame(rows, "model string, validation_accuracy double, test_accuracy double, chosen boolean")
