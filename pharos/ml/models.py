@@ -124,7 +124,8 @@ def spread_rows(rows: DataFrame) -> DataFrame:
 def fit_candidate(name: str, prep: Preparation, prep_model: PipelineModel, prepared_train: DataFrame,
                   classes: list[str], seed: int = 42) -> FittedModel:
     """Fit one candidate on already prepared (filled, indexed, assembled, labelled, weighted) rows."""
-    prepared_train = spread_rows(prepared_train)
+    if name != "SVM":  # its random features take much memory per task, so few tasks make them
+        prepared_train = spread_rows(prepared_train)
     n = prepared_train.count()
     if name == "LogisticRegression":
         # sklearn's C = 1 on the summed weighted loss equals Spark's mean loss with regParam 1 / sum(weights).
