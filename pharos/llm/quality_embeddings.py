@@ -47,11 +47,11 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> tuple[np.ndarra
     if not all(map(len, groups)):
         offsets[:] = [-4.0, 4.0] if len(groups[1]) else [4.0, -4.0] if len(groups[0]) else [0.0, 0.0]
         return vectors, weights, offsets
-    words = [cased_words(t) for t in texts]
     steps = PASSES * max(map(len, groups))
     for step in range(steps):
         for label in (0, 1):
-            own = words[rng.choice(groups[label])]
+            # Split when drawn: the words of all texts at once would take several times the texts' memory.
+            own = cased_words(texts[rng.choice(groups[label])])
             if not own:
                 continue
             start = rng.integers(0, max(1, len(own) - DRAWN + 1))
@@ -104,6 +104,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score of every document, learned from labelled documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").filter(~held_out("doc_id"))
-    texts, quality, _ = labelled_texts(docs, labels, LEARN_FROM)
+    texts, quality = labelled_texts(docs, labels, LEARN_FROM)
     return score_quality(docs, train(texts, quality)).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pharos.llm.ngrams import WordValues, subword_features, word_values
 from pharos.llm.quality_embeddings import cased_words
-from pharos.llm.samples import labelled_texts
+from pharos.llm.samples import labelled_rows
 from pharos.llm.words import hash_words, windows
 from pharos.sources.tables import read_table
 
@@ -54,27 +54,31 @@ def _pairs(words: list[bytes]) -> np.ndarray:
     return (windows(hash_words(words), 2) % np.uint64(PAIRS)).astype(np.int64)
 
 
-def train(texts: list[str], labels: list[int], folds: list[int], seed: int = 11) -> tuple[np.ndarray, np.ndarray, float, float]:
+def learning_features(text: str | None) -> tuple[bytes, bytes, bytes, bytes]:
+    """Subword features of a text with their shares, then its word pairs with theirs, as 32-bit numbers."""
+    words = cased_words(text)
+    found = Counter(words)
+    features, owners, share = subword_features(list(found), BUCKETS)
+    share *= np.fromiter(found.values(), np.float64, len(found)) / max(1, len(words))
+    single, at = np.unique(features, return_inverse=True)
+    two, times = np.unique(_pairs(words), return_counts=True)
+    return (single.astype("<i4").tobytes(), np.bincount(at, share[owners], len(single)).astype("<f4").tobytes(),
+            two.astype("<i4").tobytes(), (times / max(1, times.sum())).astype("<f4").tobytes())
+
+
+def train(features: list[tuple[bytes, bytes, bytes, bytes]], labels: list[int], folds: list[int],
+          seed: int = 11) -> tuple[np.ndarray, np.ndarray, float, float]:
     """Weights of subword features and of word pairs, then slope and offset of the calibration.
 
-    Rows of folds 8 and 9 serve for calibration. With labels of one kind only, every text gets that label.
+    ``features`` has the ``learning_features`` of each text. Rows of folds 8 and 9 serve for calibration. With
+    labels of one kind only, every text gets that label.
     """
     rng = np.random.default_rng(seed)
     weights, pairs, offset = np.zeros(BUCKETS), np.zeros(PAIRS), 0.0
     labels, learn = np.asarray(labels, np.float64), np.asarray(folds) < 8
     if len(set(labels.tolist())) < 2:
         return weights, pairs, 0.0, 4.0 * (1 if not len(labels) or labels[0] else -1)
-    rows = []
-    for text in texts:
-        words = cased_words(text)
-        found = Counter(words)
-        features, owners, share = subword_features(list(found), BUCKETS)
-        share *= np.fromiter(found.values(), np.float64, len(found)) / max(1, len(words))
-        single, at = np.unique(features, return_inverse=True)
-        two, times = np.unique(_pairs(words), return_counts=True)
-        # Half-size numbers, as this table is the largest that the driver holds.
-        rows.append((single.astype(np.int32), np.bincount(at, share[owners], len(single)).astype(np.float32),
-                     two.astype(np.int32), (times / max(1, times.sum())).astype(np.float32)))
+    rows = [tuple(np.frombuffer(part, kind) for part, kind in zip(row, ("<i4", "<f4", "<i4", "<f4"))) for row in features]
     share = np.array([np.mean(labels[learn] == k) if learn.any() else 0.5 for k in (0, 1)]).clip(1e-3)
 
     def odds(row: tuple) -> float:
@@ -143,10 +147,29 @@ def judge_documents(docs: DataFrame, model: tuple) -> DataFrame:
         ["doc_id long", *(f"{c} long" for c in COUNTS), "quality double, base_failed boolean, kept boolean"]))
 
 
+def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), 100):
+            some = batch.slice(at, 100)
+            parts = zip(*map(learning_features, some.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([some.column("quality"), some.column("fold"), *(pa.array(p, pa.binary()) for p in parts)],
+                                             ["quality", "fold", "a", "x", "b", "y"])
+
+
 def fitted(spark: SparkSession, data_dir: str) -> tuple:
-    """The classifier, trained on labelled documents of ``data_dir``."""
+    """The classifier, trained on labelled documents of ``data_dir``.
+
+    Tasks turn the texts into features, so the driver holds only these, of ``LEARN_FROM`` rows at most.
+    """
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
-    return train(*labelled_texts(docs, labels, LEARN_FROM))
+    rows = labelled_rows(docs, labels, LEARN_FROM).mapInArrow(
+        _featured, "quality int, fold int, a binary, x binary, b binary, y binary").toLocalIterator()
+    features, quality, folds = [], [], []
+    for row in rows:
+        features.append((bytes(row.a), bytes(row.x), bytes(row.b), bytes(row.y)))
+        quality.append(row.quality)
+        folds.append(row.fold)
+    return train(features, quality, folds)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -191,7 +191,7 @@ def test_quality_embeddings_on_unseen_texts(spark, none):
 
 def test_quality_rules(spark, none):
     texts, labels = labelled(40)
-    model = quality_rules.train(texts[5:75], labels[5:75], [i % 10 for i in range(70)])
+    model = quality_rules.train([quality_rules.learning_features(t) for t in texts[5:75]], labels[5:75], [i % 10 for i in range(70)])
     again = "one two three four " * 20
     frame = spark.createDataFrame(list(enumerate(texts[:5] + texts[75:] + [None, "", again, "a#b\na#b\n\n é"])), "doc_id long, text string")
     out = {r.doc_id: r for r in quality_rules.judge_documents(frame, model).collect()}
