@@ -60,3 +60,25 @@ def stratified_split(df: DataFrame, label: str, share: float = 0.3, seed: int =
         "__r", F.row_number().over(Window.partitionBy(label, "__b").orderBy("__h")))
     edge = edge.withColumn(out, F.when(F.col("__r") <= F.col("__need"), F.lit("test")).otherwise(F.lit("train"))).drop("__r")
     return clear.unionByName(edge).select(*df.columns, out)
+
+
+def grouped_split(df: DataFrame, group: F.Column, share: float = 0.3, seed: int = 42, out: str = "split") -> DataFrame:
+    """Every row once, with ``out`` = ``train`` or ``test``, and all rows of a ``group`` on the same side.
+
+    Groups are tested in the order of a seeded hash until the next one would exceed ``share`` of the rows, so the
+    test rows fall short by less than one group. Row counts per 16-bit bucket of the hash show in which bucket
+    that happens; only the groups of that bucket are then ranked to find the hash where testing ends.
+    """
+    hashed = df.withColumn("__h", F.sha2(F.concat_ws("\x1f", F.lit(str(seed)), group), 256))
+    groups = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).withColumn("__b", F.substring("__h", 1, BUCKETS_HEX))
+    buckets = sorted((r[0], r[1]) for r in groups.groupBy("__b").agg(F.sum("__n")).collect())  # 65,536 at most
+    quota, before, last = math.floor(share * sum(n for _, n in buckets)), 0, None
+    for last, n in buckets:
+        if before + n > quota:
+            break
+        before += n
+    total = F.sum("__n").over(Window.partitionBy("__b").orderBy("__h"))
+    end = (groups.filter(F.col("__b") == F.lit(last)).withColumn("__t", total)
+           .filter(F.col("__t") + before > quota).agg(F.min("__h")).first()[0])
+    tested = F.lit(True) if end is None else F.col("__h") < end
+    return hashed.withColumn(out, F.when(tested, "test").otherwise("train")).select(*df.columns, out)

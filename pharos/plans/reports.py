@@ -262,3 +262,16 @@ def event_incidence(enrolments: DataFrame, events: DataFrame) -> DataFrame:
 def adverse_event_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of enrolled patients with each adverse event, per study and drug, with the risk ratio."""
     return event_incidence(parsing.dedupe_trials_first(spark, data_dir), common.parsed_safety(spark, data_dir))
+
+
+def enrolment_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of every enrolment: each distinct set of values under a key, from its first landing on.
+
+    Copies are merged before rows of a key meet, so a window holds one row for each correction of one enrolment.
+    """
+    rows = common.parsed_trials(spark, data_dir).na.drop(subset=JOIN_KEYS)
+    versions = rows.groupBy(*TRIAL_COLUMNS).agg(F.min(F.struct("created_at", "line_id")).alias("start"))
+    by_start = Window.partitionBy(*JOIN_KEYS).orderBy("start")
+    following = F.lead("start.created_at").over(by_start)
+    return versions.select(*TRIAL_COLUMNS, F.row_number().over(by_start).alias("version"), F.col("start.created_at").alias("valid_from"),
+                           following.alias("valid_to"), following.isNull().alias("is_current"))

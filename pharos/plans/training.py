@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharos.functions.rows import row_hash
+from pharos.functions.text import trim_space_tab
 from pharos.ml import knn, metrics, models, prep
 from pharos.operators import split
 from pharos.plans import build, common
 from pharos.session import workspace
 from pharos.sources import tables
-from pharos.spec import FULL_COLUMNS, MIN_ACCURACY, SPLIT_SEED, TARGET, TEST_SHARE
+from pharos.spec import FULL_COLUMNS, JOIN_KEYS, MIN_ACCURACY, SPLIT_SEED, TARGET, TEST_SHARE
 
 # Rule used as a stand-in classifier when checking metrics: event types mapped to a severity.
 RULE_SEVERE = ["Cardiac Arrest", "Respiratory Failure", "Anaphylaxis"]
@@ -282,7 +283,8 @@ def run_training(spark: SparkSession, data_dir: str, job: str = "train") -> tupl
     _, _, acc = metrics.accuracy_from(conf)
     passed, status = metrics.gate(acc, MIN_ACCURACY)
     if passed:
-        models.save_model(fitted, os.path.join(run, "registry", status))
+        models.save_model(fitted, os.path.join(run, "registry", status, "model"))
+        metrics.write_document(spark, metrics.evaluation_document(conf), os.path.join(run, "registry", status, "evaluation.json"))
     return ts, fitted, run
 
 
@@ -305,6 +307,24 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.report_frame(spark, conf).withColumn("accuracy", F.lit(float(acc)))
 
 
+def evaluate_unseen_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every built row with its side of a split by patient, and the model's prediction where it was tested.
+
+    A patient id counts as the same whatever its case and outer spaces or tabs. The evaluation of the test rows is
+    written under the run's folder.
+    """
+    root = workspace(spark, "unseen_patients")
+    ready = _write_read(common.ml_ready_full(spark, data_dir), os.path.join(root, "ml_ready"))
+    labelled = split.grouped_split(ready, F.lower(trim_space_tab(F.col("PatientID"))), TEST_SHARE, SPLIT_SEED)
+    ts = prepare(_write_read(labelled, os.path.join(root, "split")), root)
+    fitted = models.fit_candidate("LogisticRegression", ts.prep, ts.prep_model, ts.prepared_train, ts.classes)
+    columns = [*JOIN_KEYS, "EventType", TARGET, "split"]
+    tested = _write_read(fitted.predict(ts.test).select(*columns, F.col("__pred").alias("prediction")), os.path.join(root, "tested"))
+    conf = metrics.confusion(tested, TARGET, "prediction")
+    metrics.write_document(spark, metrics.evaluation_document(conf), os.path.join(root, "runs", uuid.uuid4().hex[:12], "evaluation.json"))
+    return ts.train.select(*columns, F.lit(None).cast("string").alias("prediction")).unionByName(tested)
+
+
 def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build with snapshot history, split, pick the best candidate on a validation share of the training
     rows, refit it on all training rows and save it."""
@@ -317,7 +337,8 @@ def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     ready = _write_read(latest, os.path.join(root, "ml_ready"))
     labelled = split.stratified_split(ready, TARGET, TEST_SHARE, SPLIT_SEED).withColumn("row_hash", row_hash(FULL_COLUMNS))
     labelled = _write_read(labelled, os.path.join(root, "split"))
-    build.write_split_csv(labelled.drop("row_hash"), os.path.join(root, "runs", uuid.uuid4().hex[:12]))
+    run = os.path.join(root, "runs", uuid.uuid4().hex[:12])
+    build.write_split_csv(labelled.drop("row_hash"), run)
     train = labelled.filter(F.col("split") == "train").drop("split")
     inner = split.stratified_split(train, TARGET, 0.2, SPLIT_SEED).withColumnRenamed("split", "__inner")
     inner = inner.withColumn("split", F.when(F.col("__inner") == "test", "test").otherwise("train")).drop("__inner")
@@ -326,9 +347,12 @@ def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     test = labelled.filter(F.col("split") == "test")
     board, _ = _leaderboard(ts_val, ts_val.test, test)
     best = max(models.CANDIDATES, key=lambda m: (board[m][0], -models.CANDIDATES.index(m)))
-    if best != "KNN":
-        ts_full = prepare(labelled, os.path.join(root, "final"))
+    ts_full = prepare(labelled, os.path.join(root, "final"))
+    if best == "KNN":  # its prepared training rows are the model; the preparation is needed for new rows
+        ts_full.prepared_train.write.parquet(os.path.join(run, "model", "neighbours"))
+        ts_full.prep_model.write().save(os.path.join(run, "model", "pipeline"))
+    else:
         chosen = models.fit_candidate(best, ts_full.prep, ts_full.prep_model, ts_full.prepared_train, ts_full.classes)
-        models.save_model(chosen, os.path.join(root, "runs", "model"))
+        models.save_model(chosen, os.path.join(run, "model"))
     rows = [(m, float(board[m][0]), float(board[m][1]), m == best) for m in models.CANDIDATES]
     return spark.createDataFrame(rows, "model string, validation_accuracy double, test_accuracy double, chosen boolean")
