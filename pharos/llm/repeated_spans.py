@@ -1,78 +1,129 @@
-"""Removal of passages that repeat across documents, by sliding spans of sentences.
+"""Removal of passages that repeat across documents, by runs of words.
 
-Every run of ``SPAN`` consecutive sentences is hashed, and a join over all documents finds the runs that occur
-more than once. The first occurrence stays; sentences that any later one covers are cut.
+Texts are compared by the hashes of their runs of ``RUN`` words. Of every ``REACH`` neighbouring runs the one of
+the least hash is an anchor, so two texts that share ``CUT_WORDS`` words share an anchor among them. A join over
+all documents finds the anchors that occur more than once. Where the words around an anchor are the same in all
+places, they repeat as a whole; elsewhere every run near the anchor is compared, which gives the edges to the word.
+The first occurrence stays; words that any later one covers are cut.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharos.llm.storage import free_name, saved
-from pharos.llm.words import windows
+from pharos.llm.storage import free_name, saved, thinned
+from pharos.llm.words import hash_words, windows
 from pharos.sources.tables import read_table
 
-#: Sentences of a run; words that a run, and a stretch of text to be cut, must have at least.
-SPAN, RUN_WORDS, CUT_WORDS = 3, 8, 30
-#: A sentence starts after a full stop or line break, and at a capital: pasted passages often start within a sentence.
-_BREAK = re.compile(r"\s+(?=[A-ZÀ-ÖØ-ÞΑ-ΩА-Я])|(?<=[.!?])\s+|\n\s*")
+#: Words of a run; neighbouring runs of which one is an anchor; words that a stretch of text to be cut must have.
+RUN, REACH = 16, 15
+CUT_WORDS = RUN + REACH - 1
+#: Scripts without spaces between words (Thai to Tibetan, Burmese, Khmer, Chinese, Japanese): each character is a word.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fff\u3001-\u9fff\uf900-\ufaff\uff01-\uff9f\U00020000-\U0003ffff"
+_MARKS = "".join(c for c in map(chr, range(0x0E00, 0x1800)) if category(c).startswith("M"))
+_WORD = re.compile(rf"[^\s{_UNSPACED}]+|[{_UNSPACED}][{_MARKS}]*")
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def sentences(text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """Start of each sentence and the end of the last, a hash of each sentence, and its number of words."""
-    starts, parts, at = [0], [], 0
-    for gap in _BREAK.finditer(text):
-        parts.append(text[at:gap.start()])
-        at = gap.end()
-        starts.append(at)
-    parts.append(text[at:])
-    starts.append(len(text))
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(p) for p in parts), np.uint64, len(parts))
-    return starts, hashes, np.fromiter((p.count(" ") + 1 for p in parts), np.int64, len(parts))
+def _runs(words: list[str]) -> np.ndarray:
+    return windows(hash_words(words), RUN)
 
 
-def _runs(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first sentence of each run that has enough words."""
-    runs = windows(hashes, SPAN).view(np.int64)
-    enough = np.convolve(words, np.ones(SPAN, np.int64), "valid")[:len(runs)] >= RUN_WORDS if len(runs) else np.zeros(0, bool)
-    at = np.flatnonzero(enough)
-    return runs[at], at
+def _anchors(runs: np.ndarray) -> np.ndarray:
+    """Places of the anchors; texts of fewer than ``CUT_WORDS`` words have none."""
+    if len(runs) < REACH:
+        return np.zeros(0, np.int64)
+    near = np.lib.stride_tricks.sliding_window_view(runs, REACH)
+    return np.unique(near.argmin(axis=1) + np.arange(len(near)))
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ends(runs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last run within ``REACH`` of each place."""
+    return np.maximum(at - REACH, 0), np.minimum(at + REACH, len(runs) - 1)
+
+
+def _around(runs: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of all words of the runs within ``REACH`` of each place; the outermost runs and the one between hold them."""
+    first, last = _ends(runs, at)
+    return ((runs[first] * _ODD + runs[at]) * _ODD + runs[last]) * _ODD + ((at - first) * (REACH + 1) + last - at).astype(np.uint64)
+
+
+def _rows(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
+    """A row for each place in ``found``, which has the places and hashes of each row of ``batch``."""
+    owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+    places, *hashes = (np.concatenate(c) for c in zip(*found)) if found else [np.zeros(0, np.int64)] * (len(names) - 1)
+    return pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owner)), pa.array(places.astype(np.int32)),
+                                       *(pa.array(h.view(np.int64)) for h in hashes)], names)
+
+
+def _find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [_runs(*sentences(t or "")[1:]) for t in batch.column("text").to_pylist()]
-        count = np.array([len(r) for r, _ in found], np.int64)
-        owner = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(count)), count)))
-        yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([np.zeros(0, np.int64), *(r for r, _ in found)])), owner,
-            pa.array(np.concatenate([np.zeros(0, np.int64), *(a for _, a in found)]).astype(np.int32))], ["run", "doc_id", "at"])
+        found = []
+        for text in batch.column("text").to_pylist():
+            runs = _runs(_WORD.findall(text or ""))
+            at = _anchors(runs)
+            found.append((at, runs[at], _around(runs, at)))
+        yield _rows(batch, found, ["doc_id", "at", "run", "around"])
+
 
+def _lists(column: pa.ListArray) -> Iterator[dict[str, np.ndarray]]:
+    """The fields of the structs in each list of ``column``; a null is an empty list."""
+    flat = column.flatten()
+    fields = {f.name: flat.field(f.name).to_numpy(zero_copy_only=False) for f in flat.type}
+    ends = np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()])
+    return ({n: v[a:b] for n, v in fields.items()} for a, b in zip(ends, ends[1:]))
 
-def cut_spans(text: str, repeated: dict[int, int]) -> list[tuple[int, int]]:
-    """Character ranges of ``text`` covered by ``repeated`` runs: run hash -> first sentence of the place that stays, or -1."""
-    starts, hashes, words = sentences(text)
-    covered = np.zeros(len(hashes) + 1, bool)
-    for run, at in zip(*(x.tolist() for x in _runs(hashes, words))):
-        if repeated.get(run, at) != at:
-            covered[at:at + SPAN] = True
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], covered])))
-    return [(starts[a], starts[b]) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()) if words[a:b].sum() >= CUT_WORDS]
+
+def _find_near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs within ``REACH`` of the given anchors."""
+    for batch in batches:
+        found = []
+        for text, anchors in zip(batch.column("text").to_pylist(), _lists(batch.column("anchors"))):
+            runs = _runs(_WORD.findall(text or ""))
+            at = anchors["at"][anchors["at"] < len(runs)]
+            first, last = _ends(runs, at)
+            near = np.flatnonzero(_covered(first, last + 1, len(runs)))
+            found.append((near, runs[near]))
+        yield _rows(batch, found, ["doc_id", "at", "run"])
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` places lie in any of the ranges."""
+    return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))[:length] > 0
+
+
+def cut_spans(text: str, at: np.ndarray, value: np.ndarray, whole: np.ndarray) -> list[tuple[int, int]]:
+    """Character ranges of ``text`` that repeated runs cover.
+
+    ``at`` has their places and ``value`` their hashes or, if ``whole``, those of all words around them. Places
+    where the text has another hash belong to another text of the same id.
+    """
+    words = list(_WORD.finditer(text))
+    runs = _runs([w.group() for w in words])
+    inside = at < len(runs)
+    at, value, whole = at[inside], value[inside], whole[inside].astype(bool)
+    same = np.where(whole, _around(runs, at), runs[at]).view(np.int64) == value if len(at) else whole
+    at, whole = at[same], whole[same]
+    first, last = _ends(runs, at)
+    covered = _covered(np.where(whole, first, at), np.where(whole, last, at) + RUN, len(words))
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], covered, [0]])))
+    starts = [0, *(w.start() for w in words[1:]), len(text)]
+    return [(starts[a], starts[b]) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()) if b - a >= CUT_WORDS]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], text_name: str, repeats: str, spans: str) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
         texts, found = [], []
-        for text, runs in zip(batch.column(text_name).to_pylist(), batch.column(repeats).to_pylist()):
-            cuts = cut_spans(text, {r["run"]: r["stays"] for r in runs}) if text and runs else []
+        for text, runs in zip(batch.column(text_name).to_pylist(), _lists(batch.column(repeats))):
+            cuts = cut_spans(text, **runs) if text and len(runs["at"]) else []
             if cuts:
                 edges = [0, *(x for cut in cuts for x in cut), len(text)]
                 text = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
@@ -83,6 +134,12 @@ def _cut(batches: Iterator[pa.RecordBatch], text_name: str, repeats: str, spans:
                                          [*others, text_name, spans])
 
 
+def _repeated(runs: DataFrame, *more: Column) -> DataFrame:
+    """Rows of ``runs`` whose run occurs several times, with ``later``, whether it is not the first, and ``more`` of each run."""
+    several = runs.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"), *more).filter("n > 1")
+    return runs.join(several.drop("n"), "run").withColumn("later", F.expr("NOT (doc_id <=> first.doc_id AND at = first.at)")).drop("first")
+
+
 def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, and ``removed_spans``, the character ranges cut.
 
@@ -92,12 +149,16 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     treated alike. Other columns pass through.
     """
     docs = docs.drop("removed_spans")
-    runs = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_find_runs, "run long, doc_id long, at int"), "sentence-runs")
-    several = runs.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    later = runs.join(several.drop("n"), "run").filter("NOT (doc_id <=> first.doc_id AND at = first.at)")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    anchors = saved(texts.mapInArrow(_find_anchors, "doc_id long, at int, run long, around long"), "anchors")
+    anchors = saved(_repeated(anchors, (F.min("around") == F.max("around")).alias("whole")).filter("later OR NOT whole"), "repeated-anchors")
+    edges = anchors.filter("NOT whole").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("at")).alias("anchors"))
+    near = thinned(texts, edges.select(F.col("id").alias("doc_id")), "doc_id").join(edges, F.expr("doc_id <=> id"))
+    near = saved(near.select("doc_id", "text", "anchors").mapInArrow(_find_near, "doc_id long, at int, run long"), "runs-near-anchors")
+    later = anchors.filter("whole").select("doc_id", "at", F.col("around").alias("value"), F.lit(True).alias("whole")).unionByName(
+        _repeated(near).filter("later").select("doc_id", "at", F.col("run").alias("value"), F.lit(False).alias("whole")))
     repeats = free_name(docs, "repeats")
-    by_doc = later.groupBy("doc_id").agg(F.collect_set(F.struct(
-        "run", F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("first.at")).otherwise(-1).alias("stays"))).alias(repeats))
+    by_doc = later.groupBy("doc_id").agg(F.collect_list(F.struct("at", "value", "whole")).alias(repeats))
     joined = docs.join(by_doc, "doc_id", "left").select(*docs.columns, repeats)
     others = [f for f in joined.schema.fields if f.name not in ("text", repeats)]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in others), "text string",

@@ -107,6 +107,23 @@ def test_repeated_spans(spark, none):
     assert repeated_spans.remove_repeated_spans(none).count() == 0
 
 
+def test_repeated_spans_of_any_form(spark):
+    """Long sentences, capitals and scripts without spaces; the cut ends at the word where the texts part."""
+    rng = random.Random(11)
+    plain = invented(52, 12).replace(".", "").replace(",", "")
+    passages = [plain, plain[::-1].upper(), "".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(60))]
+    first = [f"{invented(40, 20 + i)} {p} {invented(40, 30 + i)}" for i, p in enumerate(passages)]
+    around = [(invented(45, 40 + i) + " begin ", "end " + invented(35, 50 + i)) for i in range(3)]
+    second = [f"{a}{p} {b}" for p, (a, b) in zip(passages, around)]
+    # The last text has a passage of each of two others, side by side.
+    both = f"{around[0][0]}{passages[0]} {passages[1]} last"
+    frame = spark.createDataFrame(list(enumerate([*first, *second, both])), "doc_id long, text string")
+    out = {r.doc_id: r for r in repeated_spans.remove_repeated_spans(frame).collect()}
+    assert [out[i].text for i in range(3)] == first
+    assert [out[i + 3].text for i in range(3)] == [a + b for a, b in around]
+    assert out[6].text == f"{around[0][0]}last"
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_word_equals_whole_texts(name, rows):
     path = encoding.tokenizer_path(name)
