@@ -23,8 +23,8 @@ from pharos.sources.tables import read_table
 
 #: Hashes that a sketch retains for finding candidates, and for estimating a pair's similarity.
 SKETCH, ESTIMATE = 64, 256
-#: Similarity in percent from which documents are linked.
-SIMILAR = 85
+#: Similarity in percent from which documents are linked, by default and when a corpus is prepared for training.
+SIMILAR, CORPUS_SIMILAR = 85, 80
 #: Standard deviations of the sampling error that candidates and estimates allow for (one pair in 300,000).
 SLACK = 4.5
 #: Documents that one comparison task takes from one side.
@@ -184,7 +184,7 @@ def mark_near_duplicates(docs: DataFrame, similar: int = SIMILAR) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pipeline stage: one document of each component stays."""
-    gone = mark_near_duplicates(docs).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id")
+    gone = mark_near_duplicates(docs, CORPUS_SIMILAR).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
 
 

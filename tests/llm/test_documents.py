@@ -71,6 +71,17 @@ def test_near_duplicates(docs, none):
     assert near_dedup.mark_near_duplicates(none).count() == 0
 
 
+def test_corpus_drops_near_duplicates_from_80_percent(spark):
+    words = invented(304, 60).split(" ")
+    changed = [w if i % 50 != 25 or i > 290 else "changed" for i, w in enumerate(words)]  # 270 of 330 shingles in common
+    texts = [" ".join(words), " ".join(changed), invented(300, 61)]
+    a, b = (set(near_dedup.shingle_set(t).tolist()) for t in texts[:2])
+    assert 0.81 < len(a & b) / len(a | b) < 0.83
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in near_dedup.drop_near_duplicates(spark, frame, "").collect()} == {0, 2}
+    assert all(r.kept for r in near_dedup.mark_near_duplicates(frame).collect())
+
+
 def test_linked_pairs_against_all_pairs():
     rng = np.random.default_rng(3)
     base = np.unique(rng.integers(0, 1 << 60, 700))
