@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,19 @@ NO_CONTENT = frozenset("""
 aside audio button canvas datalist dialog embed footer form head header iframe input label menu nav noscript object
 script select style svg template textarea title video
 """.split())
-#: Words in a class, id or role that mark what stands around an article.
+#: Words that make up a class, id or role of what stands around an article, alone or with words of ``PLACES``.
 AROUND = frozenset("""
 ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary consent
 contentinfo cookie cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice
 notices pager pagination popup promo promoted promotion related replies reply respond search share sharing sidebar
 signup skip social sponsor sponsored subscribe subscription toolbar widget
 """.split())
+PLACES = frozenset("""
+area bar block bottom box buttons container content global inner item items left links list main outer page post posts
+primary right secondary section site top wrap wrapper
+""".split())
+#: Elements that are never left out for their name.
+OWN = frozenset("html body article main h1 h2 h3 h4 h5 h6 p".split())
 #: Elements within a line of text; all others start a new block.
 INLINE = frozenset("""
 a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span
@@ -49,31 +56,41 @@ _RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textare
 _POINTS = re.compile(r"[.,;:!?…。，、！？]")
 
 
+class Block(NamedTuple):
+    path: tuple[str, ...]
+    text: str
+    free: int  # characters outside links
+    named: tuple[int, ...]  # open elements whose name says that they stand beside an article
+
+
 def _beside_article(attributes: str) -> bool:
-    """Whether a class, id or role has a word of ``AROUND``, or the element is hidden."""
-    if not attributes or attributes.isspace():
-        return False
-    named = (w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower()))
-    return any(w in AROUND for w in named) or bool(_HIDDEN.search(attributes))
+    """Whether a whole class, id or role names what stands around an article."""
+    names = (re.findall(r"[a-z]+", name) for found in _NAMES.findall(attributes) for name in "".join(found).lower().split())
+    return any(not AROUND.isdisjoint(words) and AROUND.union(PLACES).issuperset(words) for words in names)
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Tag path and text of each block in page order, but for elements that never belong to an article."""
-    stack: list[tuple[str, bool]] = []  # block elements that are open, and whether their text counts
-    out: list[tuple[tuple[str, ...], str]] = []
+def text_blocks(page: str) -> list[Block]:
+    """The blocks of text in page order, but for hidden elements and those that never belong to an article."""
+    stack: list[tuple[str, bool, int]] = []  # block elements that are open, whether their text counts, number if named
+    out: list[Block] = []
     text: list[str] = []
+    linked, link, number = 0, -1, 0  # characters in links; blocks open where the link began, or -1; named elements so far
 
     def flush() -> None:
+        nonlocal linked
         block = " ".join(unescape("".join(text)).split())
         text.clear()
         if block:
-            out.append((tuple(t for t, _ in stack), block))
+            out.append(Block(tuple(t for t, _, _ in stack), block, max(0, len(block) - linked), tuple(n for _, _, n in stack if n)))
+        linked = 0
 
     at, muted = 0, 0  # muted: open inline elements that do not count
     while True:
         found = _MARKUP.search(page, at)
         if not muted and (not stack or stack[-1][1]):
             text.append(page[at:found.start() if found else len(page)])
+            if link >= 0:
+                linked += len(" ".join(text[-1].split())) + 1
         if not found:
             flush()
             return out
@@ -86,12 +103,14 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             end = _RAW[tag].search(page, at)
             at = end.end() if end else len(page)
             continue
+        if tag == "a":
+            link = len(stack) if not closing and "href" in attributes.lower() else -1
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
             elif closing:
                 muted = max(0, muted - 1)
-            elif tag not in VOID and (muted or _beside_article(attributes)):
+            elif tag not in VOID and (muted or _HIDDEN.search(attributes)):
                 muted += 1
             continue
         flush()
@@ -101,6 +120,8 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 if stack[k][0] == tag:
                     del stack[k:]
                     break
+            if len(stack) < link:
+                link = -1
             continue
         if stack and stack[-1][0] == "p":
             stack.pop()
@@ -111,14 +132,23 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 del stack[k:]
                 break
         if tag not in VOID:
-            counts = (not stack or stack[-1][1]) and tag not in NO_CONTENT and (tag in ("html", "body") or not _beside_article(attributes))
-            stack.append((tag, counts))
+            counts = (not stack or stack[-1][1]) and tag not in NO_CONTENT and (tag in ("html", "body") or not _HIDDEN.search(attributes))
+            named = counts and tag not in OWN and _beside_article(attributes)
+            number += named
+            stack.append((tag, counts, number if named else 0))
+
+
+def without_named(blocks: list[Block]) -> list[Block]:
+    """``blocks`` without elements named as standing beside the article, unless they hold half of the page's text."""
+    held = np.bincount([n for b in blocks for n in b.named] or [0], [b.free for b in blocks for _ in b.named] or [0])
+    whole = sum(b.free for b in blocks)
+    return [b for b in blocks if all(2 * held[n] >= whole > 0 for n in b.named)]
 
 
-def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
+def path_scores(blocks: list[Block]) -> np.ndarray:
     """Score of each block: text and punctuation per node of its path, both smoothed over its neighbours, multiplied."""
     order: dict[tuple[str, ...], int] = {}
-    path = np.array([order.setdefault(p, len(order)) for p, _ in blocks])
+    path = np.array([order.setdefault(p, len(order)) for p, *_ in blocks])
     nodes = np.bincount(path)
     near = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     weight = np.convolve(np.ones(len(blocks)), near)[2:-2]
@@ -127,16 +157,16 @@ def path_scores(blocks: list[tuple[tuple[str, ...], str]]) -> np.ndarray:
         ratio = np.bincount(path, amount) / nodes
         return np.convolve(ratio[path], near)[2:-2] / weight
 
-    return smooth([len(t) for _, t in blocks]) * (1 + smooth([len(_POINTS.findall(t)) for _, t in blocks]))
+    return smooth([len(b.text) for b in blocks]) * (1 + smooth([len(_POINTS.findall(t)) for _, t, *_ in blocks]))
 
 
 def main_text(page: str | None) -> str:
     """The article of an HTML page, its blocks on lines of their own; empty if the page has none."""
-    blocks = text_blocks(page or "")
+    blocks = without_named(text_blocks(page or ""))
     if not blocks:
         return ""
     scores = path_scores(blocks)
-    chosen = [p for (p, _), s in zip(blocks, scores) if s >= min(scores.max(), scores.mean() - scores.std())]
+    chosen = [b.path for b, s in zip(blocks, scores) if s >= min(scores.max(), scores.mean() - scores.std())]
     # A page that marks its article is taken at its word.
     core = max(zip(blocks, scores), key=lambda x: (not _MARKED.isdisjoint(x[0][0]), x[1]))[0][0]
     root = next((core[:k + 1] for k, t in enumerate(core) if t in _MARKED), None)
@@ -144,7 +174,7 @@ def main_text(page: str | None) -> str:
         root = core[:-1]
         while any(p[:len(root)] != root for p in chosen):
             root = root[:-1]
-    return "\n".join(t for p, t in blocks if p[:len(root)] == root)
+    return "\n".join(t for p, t, *_ in blocks if p[:len(root)] == root)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,13 @@ def test_main_text():
     assert main_text.main_text("<article><p>Short.</p></article><div>Some other words beside it</div>") == "Short."
 
 
+def test_main_text_keeps_what_names_only_resemble():
+    text = "<h2 id='related-work'>Related work</h2><p class='search'>A paragraph that is long enough, and has points.</p>"
+    want = "Related work\nA paragraph that is long enough, and has points."
+    for start, end in (("<div class='site with-sidebar'>", "</div>"), ("<article class='post comments-open'>", "</article>"), ("<div class='sidebar'>", "</div>")):
+        assert main_text.main_text(f"<body>{start}{text}{end}</body>") == want
+
+
 def test_extract_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x")], "page_id long, url string, html string, text string")
     out = {r.page_id: r.text for r in main_text.extract_pages(pages).collect()}
