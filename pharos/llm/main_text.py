@@ -1,8 +1,8 @@
 """Main text of web pages by the ratios of their tag paths.
 
-Text lies at the end of a path of tags from the root. Paths of an article carry much text and punctuation for
-each of their nodes, those of menus and notices little. The ratios are smoothed along the page, fused to one
-score and compared with a threshold; the part of the page that holds the chosen paths is the article.
+Text lies at the end of a path of tags from the root. Paths of an article carry much text and punctuation outside
+links for each of their nodes, those of menus and notices little. The logarithms of the ratios are smoothed along
+the page, and a threshold between the two groups of scores tells which blocks are the article.
 """
 
 from __future__ import annotations
@@ -37,6 +37,9 @@ primary right secondary section site top wrap wrapper
 """.split())
 #: Elements that are never left out for their name.
 OWN = frozenset("html body article main h1 h2 h3 h4 h5 h6 p".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Score from which a block is text on any page; blocks in a marked article gain it, those beside one lose it twice.
+ENOUGH = 3.0
 #: Elements within a line of text; all others start a new block.
 INLINE = frozenset("""
 a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span
@@ -146,18 +149,32 @@ def without_named(blocks: list[Block]) -> list[Block]:
 
 
 def path_scores(blocks: list[Block]) -> np.ndarray:
-    """Score of each block: text and punctuation per node of its path, both smoothed over its neighbours, multiplied."""
+    """Score of each block: logarithms of text and punctuation outside links per node of its path, smoothed over its neighbours.
+
+    A block with more than its path has on average counts by its own; a heading counts as what follows it.
+    """
     order: dict[tuple[str, ...], int] = {}
-    path = np.array([order.setdefault(p, len(order)) for p, *_ in blocks])
+    path = np.array([order.setdefault(b.path, len(order)) for b in blocks])
     nodes = np.bincount(path)
+    free = np.array([b.free for b in blocks], float)
+    points = np.array([len(_POINTS.findall(b.text)) * b.free / len(b.text) for b in blocks])
+    ratio = sum(np.log1p(np.maximum(x, (np.bincount(path, x) / nodes)[path])) for x in (free, points))
     near = np.exp(-0.5 * np.arange(-2, 3) ** 2)
-    weight = np.convolve(np.ones(len(blocks)), near)[2:-2]
+    scores = np.convolve(ratio, near)[2:-2] / np.convolve(np.ones(len(blocks)), near)[2:-2]
+    for k in range(len(blocks) - 2, -1, -1):
+        if not HEADINGS.isdisjoint(blocks[k].path[-1:]):
+            scores[k] = max(scores[k], scores[k + 1])
+    marked = np.array([not _MARKED.isdisjoint(b.path) for b in blocks])
+    return np.maximum(scores + np.where(marked, ENOUGH, -2 * ENOUGH), 0) if marked.any() else scores
 
-    def smooth(amount: list[int]) -> np.ndarray:
-        ratio = np.bincount(path, amount) / nodes
-        return np.convolve(ratio[path], near)[2:-2] / weight
 
-    return smooth([len(b.text) for b in blocks]) * (1 + smooth([len(_POINTS.findall(t)) for _, t, *_ in blocks]))
+def threshold(scores: np.ndarray) -> float:
+    """The least score of the upper of two groups that differ most, ``ENOUGH`` at most."""
+    ranked = np.sort(scores)
+    below = np.arange(1, len(ranked))
+    total = np.cumsum(ranked)
+    apart = below * below[::-1] * (total[:-1] / below - (total[-1] - total[:-1]) / below[::-1]) ** 2
+    return min(ENOUGH, ranked[int(apart.argmax()) + 1]) if len(below) else 0.0
 
 
 def main_text(page: str | None) -> str:
@@ -166,15 +183,19 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     scores = path_scores(blocks)
-    chosen = [b.path for b, s in zip(blocks, scores) if s >= min(scores.max(), scores.mean() - scores.std())]
-    # A page that marks its article is taken at its word.
-    core = max(zip(blocks, scores), key=lambda x: (not _MARKED.isdisjoint(x[0][0]), x[1]))[0][0]
-    root = next((core[:k + 1] for k, t in enumerate(core) if t in _MARKED), None)
-    if root is None:  # what all chosen paths have in common
-        root = core[:-1]
-        while any(p[:len(root)] != root for p in chosen):
-            root = root[:-1]
-    return "\n".join(t for p, t, *_ in blocks if p[:len(root)] == root)
+    chosen = (scores >= threshold(scores)) & (scores > 0)
+    # Short text beside chosen blocks and in the same element, such as a list or table, belongs to them; links do not.
+    for order in (range(len(blocks)), reversed(range(len(blocks)))):
+        around = None
+        for k in order:
+            path, text, free, _ = blocks[k]
+            if not chosen[k] and around is not None and scores[k] > 0 and 2 * free > len(text):
+                chosen[k] = len(path) > len(around) and path[:len(around)] == around
+            elif chosen[k]:
+                around = path if path and path[-1] in _MARKED else path[:-1]
+            if not chosen[k]:
+                around = None
+    return "\n".join(b.text for b, c in zip(blocks, chosen) if c)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

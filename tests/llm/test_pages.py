@@ -25,6 +25,15 @@ def test_main_text_keeps_what_names_only_resemble():
         assert main_text.main_text(f"<body>{start}{text}{end}</body>") == want
 
 
+def test_main_text_among_links():
+    """No mark tells the article, and most blocks are links."""
+    links = "<div><ul>" + "".join(f"<li><a href='/{i}'>Section number {i}</a></li>" for i in range(40)) + "</ul></div>"
+    parts = [f"Paragraph {i} says something, at some length, about its subject. Then it ends." for i in range(5)]
+    table = "<table><tr><td>12</td><td>34</td></tr></table>"
+    page = f"<body>{links}<div><h1>The title</h1>" + "".join(f"<p>{p}</p>" for p in parts[:3]) + table + f"<p>{parts[3]}</p><p>{parts[4]}</p></div>{links}</body>"
+    assert main_text.main_text(page).split("\n") == ["The title", *parts[:3], "12", "34", *parts[3:]]
+
+
 def test_extract_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "x")], "page_id long, url string, html string, text string")
     out = {r.page_id: r.text for r in main_text.extract_pages(pages).collect()}
