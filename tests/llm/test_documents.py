@@ -132,7 +132,7 @@ def test_repeated_spans_of_any_form(spark):
     out = {r.doc_id: r for r in repeated_spans.remove_repeated_spans(frame).collect()}
     assert [out[i].text for i in range(3)] == first
     assert [out[i + 3].text for i in range(3)] == [a + b for a, b in around]
-    assert out[6].text == f"{around[0][0]}last"
+    assert out[6].text == "last"  # its beginning is in an earlier text too
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
