@@ -116,14 +116,13 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, capacity: int) -> Iterat
     for batch in batches:
         ids = batch.column("doc_id").to_pylist()
         texts = batch.column("text").to_pylist()
-        for at in range(0, len(texts), 200):
-            for document in zip(ids[at:at + 200], (b + end for b in encoder.encode(texts[at:at + 200]))):
-                tokens = len(document[1]) // 4
-                whole = tokens - tokens % capacity
-                for start in range(0, whole, capacity):
-                    place([(document, start, capacity)])
-                if tokens > whole:
-                    packer.add((document, whole, tokens - whole))
+        for document in zip(ids, (b + end for b in encoder.encode(texts))):
+            tokens = len(document[1]) // 4
+            whole = tokens - tokens % capacity
+            for start in range(0, whole, capacity):
+                place([(document, start, capacity)])
+            if tokens > whole:
+                packer.add((document, whole, tokens - whole))
             if packer.total >= GATHERED:
                 while packer.total >= capacity:
                     place(packer.sequence(capacity))

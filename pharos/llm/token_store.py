@@ -76,14 +76,13 @@ def _encode_runs(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Re
     waiting = 0
     for batch in batches:
         ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-        for at in range(0, len(texts), 200):
-            for doc_id, encoded in zip(ids[at:at + 200], encoder.encode(texts[at:at + 200])):
-                doc_ids.append(doc_id)
-                tokens.append(encoded + end)
-                waiting += len(encoded) // 4 + 1
-                if waiting >= RUN:
-                    yield run()
-                    waiting = 0
+        for doc_id, encoded in zip(ids, encoder.encode(texts)):
+            doc_ids.append(doc_id)
+            tokens.append(encoded + end)
+            waiting += len(encoded) // 4 + 1
+            if waiting >= RUN:
+                yield run()
+                waiting = 0
     if tokens:
         yield run()
 

@@ -139,7 +139,10 @@ def test_repeated_spans_of_any_form(spark):
 def test_encoding_by_word_equals_whole_texts(name, rows):
     path = encoding.tokenizer_path(name)
     whole = Tokenizer.from_file(path)
-    texts = [t for _, t in rows] + ["a. b, ,. .", " leading", "trailing ", "a\n  b \n c", "é, É. 1, a1."]
+    texts = [t for _, t in rows] + ["a. b, ,. .", " leading", "trailing ", "a\n  b \n c", "é, É. 1, a1.", "İ. ŉ, ﬁ\n\nx\n\n\ny", "a\n\n", "\n",
+                                    "a\x01b \x02", "a\tb\u2003c\xa0 d", "One\ntwo$$$\n.three\n four's <a> naïve\n1"]
+    rng = random.Random(8)
+    texts += ["".join(rng.choice("ab.,'1é \n\n  \t\r\xa0A$_") for _ in range(40)) for _ in range(400)]
     got = encoding.WordEncoder(path).encode(texts)
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [whole.encode(t or "", add_special_tokens=False).ids for t in texts]
 
@@ -158,7 +161,7 @@ def test_token_store(spark, docs, none, rows, tmp_path):
     assert [r.doc_id for r in out] == sorted((i for i, _ in rows), key=lambda i: -1 if i is None else i)
     encoder, texts, start = encoding.WordEncoder(path), dict(rows), 0
     for r in out:
-        assert (r.start, bytes(r.ids)) == (start, encoder.encode([texts[r.doc_id]])[0] + b"\2\0\0\0")
+        assert (r.start, bytes(r.ids)) == (start, next(encoder.encode([texts[r.doc_id]])) + b"\2\0\0\0")
         start += r.n_tokens
     token_store.write_tokens(none, str(tmp_path / "none"), path)
     assert token_store.read_tokens(spark, str(tmp_path / "none")).count() == 0
@@ -169,7 +172,7 @@ def test_packing(docs, none, rows):
     encoder, texts = encoding.WordEncoder(path), dict(rows)
     sequences, whole = collections.defaultdict(list), collections.Counter()
     for r in packing.pack_documents(docs, path, 256).collect():
-        ids = encoder.encode([texts[r.doc_id]])[0] + b"\2\0\0\0"
+        ids = next(encoder.encode([texts[r.doc_id]])) + b"\2\0\0\0"
         assert bytes(r.ids) == ids[4 * r.start:4 * (r.start + r.length)] and r.doc_tokens == len(ids) // 4
         sequences[r.sequence_id].append((r.offset, r.length))
         whole[r.doc_id] += r.length
