@@ -1,14 +1,16 @@
-"""Token ids of whole texts with a ``tokenizers`` file; words that neighbouring texts share are encoded once."""
+"""Token ids of whole texts with public tokenizer files; words that neighbouring texts share are encoded once."""
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 #: Characters of the texts whose words are looked at together, and tokens that are put in place at once.
@@ -20,6 +22,8 @@ _OTHER = r"\t\v\f\r\x1c-\x1f\x85\pZ"
 _RUN = rf"[{_OTHER}][\n{_OTHER}]|\n[\n{_OTHER}](?:[\n{_OTHER}]|$)|\n[\t\v\f\r\x1c-\x1f\x85\xa0]|[\x01\x02]"
 #: Stand for a line feed and for the start of the text; each begins a word.
 _LINE, _START = "\x01", "\x02"
+#: What stands for a space in a SentencePiece model.
+SPACE = "▁"
 #: A word as tokenizers split it: Latin letters that neither lower case nor composition turns into several characters,
 #: then ASCII punctuation but the apostrophe.
 _PARTS = rf"^(?P<head>[{_LINE}]?[A-Za-zÀ-ÖØ-öø-įı-ʯ]+)(?P<tail>[!-&(-/:-@\[-`{{-~]*)$"
@@ -52,17 +56,69 @@ def _sequences(parts: list[Sequences]) -> Sequences:
                      np.concatenate([np.zeros(0, np.int64), *(p.lengths for p in parts)]))
 
 
-class WordEncoder:
-    """Encodes texts without special tokens; results equal those of the tokenizer on whole texts.
+class ByWord:
+    """Encodes texts; results equal those of the tokenizer on whole texts.
 
     Splitting before a space that no white space follows changes nothing for tokenizers that never join
     words, so each distinct word of many texts is encoded once. Other tokenizers get whole texts.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+    #: Texts that are encoded as a whole: by a pattern, and by what they contain.
+    odd = _RUN
+    added: list[str] = []
+    by_word = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        raise NotImplementedError
+
+    def _words(self, words: pa.Array) -> Sequences:
+        """Ids of each word with what stands before it, which is a space unless the word begins with a mark."""
+        raise NotImplementedError
+
+    def _agrees(self) -> bool:
+        return all(self._ids(p).tobytes() == self._by_word([p])[0] for p in _PROBES if not re.search(r"^\s| $|^$|  ", p))
+
+    def _by_word(self, texts: list[str]) -> list[bytes]:
+        lines = pc.replace_substring(pa.array([_START + t for t in texts], pa.string()), "\n", " " + _LINE)
+        split = pc.split_pattern(lines, " ")
+        words = split.flatten().dictionary_encode()
+        known, order, ends = self._words(words.dictionary), words.indices.to_numpy(), split.offsets.to_numpy()
+        tokens = np.concatenate([[0], np.cumsum(known.lengths[order])])[ends]
+        out, at = [], 0
+        while at < len(texts):
+            to = max(at + 1, int(np.searchsorted(tokens, tokens[at] + PLACED, "right")) - 1)
+            raw = known.take(order[ends[at]:ends[to]]).astype("<u4", copy=False).tobytes()
+            places = (4 * (tokens[at:to + 1] - tokens[at])).tolist()
+            out += [raw[a:b] for a, b in zip(places, places[1:])]
+            at = to
+        return out
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers; null is the empty text."""
+        sizes, at = np.cumsum([0, *(len(t or "") for t in texts)]), 0
+        while at < len(texts):
+            to = max(at + 1, int(np.searchsorted(sizes, sizes[at] + TOGETHER, "right")) - 1)
+            some = [t or "" for t in texts[at:to]]
+            runs = pc.match_substring_regex(pa.array(some, pa.string()), self.odd).to_pylist()
+            plain = [self.by_word and not run and not any(a in t for a in self.added) for t, run in zip(some, runs)]
+            joined = iter(self._by_word([t for t, p in zip(some, plain) if p]))
+            for text, p in zip(some, plain):
+                yield next(joined) if p else self._ids(text).tobytes()
+            at = to
+
+
+class WordEncoder(ByWord):
+    """Encodes with a ``tokenizers`` file, without adding special tokens.
+
+    Their strings in a text become special tokens, or ordinary ones if ``plain``.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
+        self.tokenizer, self.whole = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = plain
+        for tokenizer in (self.tokenizer, self.whole):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
         added = self.tokenizer.get_added_tokens_decoder()
         self.mark_id, self.mark = next(((i, t.content) for i, t in added.items() if t.special), (None, None))
         self.added = [t.content for t in added.values()]
@@ -70,16 +126,19 @@ class WordEncoder:
         self.opens, self.closes = (np.zeros(max(ids) + 1, bool) for _ in range(2))
         self.opens[list(ids)] = [t[0] in "ĠĊ" for t in tokens]
         self.closes[list(ids)] = [t.endswith("</w>") for t in tokens]
-        self.by_word = self.mark is not None and all(self._ids(p).tobytes() == self._by_word([p])[0] for p in _PROBES)
+        self.by_word = self.mark is not None and self._agrees()
 
     def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _line(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _apart(self, words: list[str]) -> Sequences:
         """Ids of each word, from lines with a special token between words, which the tokenizer joins to none."""
         out = []
         for at in range(0, len(words), GROUP):
-            ids = self._ids(self.mark.join(words[at:at + GROUP]))
+            ids = self._line(self.mark.join(words[at:at + GROUP]))
             marks = ids == self.mark_id
             ends = np.append(np.flatnonzero(marks), len(ids))
             out.append(Sequences(ids[~marks], np.diff(ends, prepend=-1) - 1))
@@ -93,7 +152,7 @@ class WordEncoder:
         out = []
         for at in range(0, len(words), GROUP):
             some = words[at:at + GROUP]
-            ids = self._ids("".join(some))
+            ids = self._line("".join(some))
             ends = np.append(np.flatnonzero(self.opens[ids])[1:], len(ids))
             if len(ends) != len(some):
                 ends = np.flatnonzero(self.closes[ids]) + 1
@@ -118,33 +177,38 @@ class WordEncoder:
         pool = Sequences(pool.ids, np.append(pool.lengths, 0))
         return Sequences(pool.take(np.stack([first, second], 1).ravel()), pool.lengths[first] + pool.lengths[second])
 
-    def _by_word(self, texts: list[str]) -> list[bytes]:
-        lines = pc.replace_substring(pa.array([_START + t for t in texts], pa.string()), "\n", " " + _LINE)
-        split = pc.split_pattern(lines, " ")
-        words = split.flatten().dictionary_encode()
-        known, order, ends = self._words(words.dictionary), words.indices.to_numpy(), split.offsets.to_numpy()
-        tokens = np.concatenate([[0], np.cumsum(known.lengths[order])])[ends]
-        out, at = [], 0
-        while at < len(texts):
-            to = max(at + 1, int(np.searchsorted(tokens, tokens[at] + PLACED, "right")) - 1)
-            raw = known.take(order[ends[at]:ends[to]]).astype("<u4", copy=False).tobytes()
-            places = (4 * (tokens[at:to + 1] - tokens[at])).tolist()
-            out += [raw[a:b] for a, b in zip(places, places[1:])]
-            at = to
-        return out
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers; null is the empty text."""
-        sizes, at = np.cumsum([0, *(len(t or "") for t in texts)]), 0
-        while at < len(texts):
-            to = max(at + 1, int(np.searchsorted(sizes, sizes[at] + TOGETHER, "right")) - 1)
-            some = [t or "" for t in texts[at:to]]
-            runs = pc.match_substring_regex(pa.array(some, pa.string()), _RUN).to_pylist()
-            plain = [self.by_word and not run and not any(a in t for a in self.added) for t, run in zip(some, runs)]
-            joined = iter(self._by_word([t for t, p in zip(some, plain) if p]))
-            for text, p in zip(some, plain):
-                yield next(joined) if p else self._ids(text).tobytes()
-            at = to
+class PieceEncoder(ByWord):
+    """Encodes with a SentencePiece model that puts a space before each text."""
+
+    odd = _RUN + r"|^[ \n]| $|^$"
+
+    def __init__(self, path: str):
+        self.model = SentencePieceProcessor(model_file=path)
+        self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.opens = np.array([p[:1] == SPACE or p == "<0x0A>" for p in self.pieces])
+        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.pieces) and self._agrees()
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.model.encode(text, num_threads=1), "<u4")
+
+    def _words(self, words: pa.Array) -> Sequences:
+        order = [w[1:] if w[:1] == _START else w for w in words.to_pylist()]
+        after_line = np.array([w[:1] == _LINE for w in order], bool)
+        places, out = [np.flatnonzero(~after_line), np.flatnonzero(after_line)], []
+        for place, before in zip(places, " \n"):
+            for at in range(0, len(place), GROUP):
+                some = [before + order[i].removeprefix(_LINE) for i in place[at:at + GROUP]]
+                ids = self._ids("".join(some).removeprefix(" "))[before == "\n":]  # a space is put before a line feed too
+                ends = np.append(np.flatnonzero(self.opens[ids])[1:], len(ids))
+                if len(ends) != len(some):
+                    each = [self._ids(w.removeprefix(" "))[before == "\n":] for w in some]
+                    ids, ends = np.concatenate(each), np.cumsum([len(e) for e in each])
+                out.append(Sequences(ids, np.diff(ends, prepend=0)))
+        pool = _sequences(out)
+        back = np.empty(len(order), np.int64)
+        back[np.concatenate(places)] = np.arange(len(order))
+        return Sequences(pool.take(back), pool.lengths[back])
 
 
 @lru_cache(maxsize=1)

@@ -230,3 +230,13 @@ def test_quality_rules(spark, none):
     assert (out[12].n_words, out[12].n_repeat_words, out[12].base_failed) == (80, 80, True)
     assert (out[13].n_words, out[13].word_chars, out[13].n_symbols, out[13].n_dup_lines) == (3, 7, 2, 1)
     assert quality_rules.judge_documents(none, model).count() == 0
+
+
+def test_pieces_by_word_equal_whole_texts(rows):
+    path = encoding.tokenizer_path("piece_bpe_32k.model")
+    library, encoder = sentencepiece.SentencePieceProcessor(model_file=path), encoding.PieceEncoder(path)
+    assert encoder.by_word
+    rng = random.Random(9)
+    texts = [t or "" for _, t in rows] + ["a▁b ▁ c", "x ", " y", "a\nb", "\na", "one\n\ntwo three", "a\x00b c"]
+    texts += ["".join(rng.choice("ab.,'1é漢 \n\n  \t\r\xa0A$_") for _ in range(40)) for _ in range(400)]
+    assert [np.frombuffer(g, "<u4").tolist() for g in encoder.encode(texts)] == [library.encode(t) for t in texts]
