@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pharos.llm.storage import saved
 from pharos.sources.tables import read_table
 
 #: Characters of the documents that form a chunk.
-CHUNK = 10_000_000
+CHUNK = 6_000_000
 _PAIR = np.int64(1 << 32)
 _CHUNKS = {"chunk": pa.int64(), "doc_ids": pa.list_(pa.int64()), "counts": pa.list_(pa.list_(pa.int64())), "groups": pa.list_(pa.string()),
            "windows": pa.list_(pa.int32()), "links": pa.list_(pa.int32()), "link_pairs": pa.list_(pa.int32()),
@@ -60,9 +61,12 @@ def _sides(words: str, pieces: str) -> tuple[Side, Side]:
     return Side(a, byte_level_spelling(a.tokenizer.get_vocab())), Side(b, spelled)
 
 
-def _same_bytes(text: str, a: np.ndarray, b: np.ndarray, sides: tuple[Side, Side]) -> bool:
+def _given_back(text: str, ids: list[np.ndarray], sides: tuple[Side, Side], exactly: bool) -> bool:
+    """Whether both tokenizers give back ``text`` with a space before it; unless ``exactly``, by its length alone."""
     want = b" " + text.encode("utf-8", "replace")
-    return all(b"".join(map(side.spelled.__getitem__, ids.tolist())) == want for side, ids in zip(sides, (a, b)))
+    if exactly:
+        return all(b"".join(map(side.spelled.__getitem__, i.tolist())) == want for side, i in zip(sides, ids))
+    return all(side.lengths[i].sum() == len(want) for side, i in zip(sides, ids))
 
 
 def _windows(ids: tuple[np.ndarray, np.ndarray], documents: np.ndarray, sides: tuple[Side, Side]) -> tuple[list, np.ndarray]:
@@ -89,52 +93,72 @@ def align(a: np.ndarray, b: np.ndarray, lengths: tuple[np.ndarray, np.ndarray])
     return *at, (ends[0][at[0]] == every) & (ends[1][at[1]] == every)
 
 
-def _spelled_groups(a: list[int], b: list[int], at_a: list[int], at_b: list[int], closed: list[bool]) -> str:
-    """``a1,a2|b1;a3|b2,b3`` for the links of one window."""
-    out, from_a, from_b = [], at_a[0], at_b[0]
-    for x, y, end in zip(at_a, at_b, closed):
-        if end:
-            out.append(f"{','.join(map(str, a[from_a:x + 1]))}|{','.join(map(str, b[from_b:y + 1]))}")
-            from_a, from_b = x + 1, y + 1
-    return ";".join(out)
+def _numbered(ids: list[np.ndarray], edges: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each window among the distinct ones, and a window of each number; equal tuples of ids are one.
 
-
-def _chunk(doc_ids: list, texts: list[str], sides: tuple[Side, Side]) -> dict:
+    Tuples are told apart by random sums of their ids, which are drawn again should two different ones agree.
+    """
+    lengths = [np.diff(e) for e in edges]
+    places = [np.arange(len(i)) - np.repeat(e[:-1], n) for i, e, n in zip(ids, edges, lengths)]
+    for seed in count():
+        rng, key = np.random.default_rng(seed), np.zeros(len(lengths[0]), np.uint64)
+        for i, e, place in zip(ids, edges, places):
+            factors = rng.integers(1, 1 << 63, int(place.max(initial=0)) + 1, np.uint64) * np.uint64(2) + np.uint64(1)
+            key += np.add.reduceat((i.astype(np.uint64) + np.uint64(1)) * factors[place], e[:-1]) if len(key) else key
+        _, first, kinds = np.unique(key, return_index=True, return_inverse=True)
+        like = first[kinds]
+        if all((n == n[like]).all() and (i == _take(i, e[:-1], n, like)).all() for i, e, n in zip(ids, edges, lengths)):
+            return kinds, first
+
+
+def _spelled_groups(a: np.ndarray, b: np.ndarray, groups: tuple[np.ndarray, np.ndarray], n_groups: np.ndarray) -> list[bytes]:
+    """``a1,a2|b1;a3|b2,b3;`` for each window, given the group of every token and the number of groups of each window."""
+    part = np.concatenate([2 * groups[0], 2 * groups[1] + 1])
+    order = np.argsort(part, kind="stable")
+    part, ids = part[order], np.concatenate([a, b]).astype(np.int64)[order]
+    mark = np.where(np.diff(part, append=-1) == 0, 0, 1 + part % 2)  # comma, bar or semicolon
+    texts = [str(i).encode() + m for i in range(int(ids.max(initial=-1)) + 1) for m in (b",", b"|", b";")]
+    tokens = list(map(texts.__getitem__, (3 * ids + mark).tolist()))
+    ends = np.searchsorted(part, 2 * np.cumsum(n_groups)).tolist()
+    return [b"".join(tokens[p:q]) for p, q in zip([0, *ends], ends)]
+
+
+def _chunk(doc_ids: list, texts: list[str], encoded: list[list[bytes]], sides: tuple[Side, Side], exactly: bool = False) -> dict:
     """The row of a chunk of documents; see ``_CHUNKS``."""
-    found = [[np.frombuffer(i, "<u4") for i in side.encoder.encode([before + t for t in texts])] for side, before in zip(sides, (" ", ""))]
-    good = [bool(t) and _same_bytes(t, a, b, sides) for t, a, b in zip(texts, *found)]
-    none = np.zeros(0, np.uint32)
+    none, found = np.zeros(0, np.uint32), [[np.frombuffer(i, "<u4") for i in side] for side in encoded]
+    good = [bool(t) and _given_back(t, ids, sides, exactly) for t, *ids in zip(texts, *found)]
     found = [[i if g else none for i, g in zip(side, good)] for side in found]
     sizes = [np.array([len(i) for i in side], np.int64) for side in found]
-    a, b = (np.concatenate([none, *side]).astype("<u4") for side in found)
+    ids = [np.concatenate([none, *side]) for side in found]
     documents = np.concatenate([[0], np.cumsum([len(t.encode("utf-8", "replace")) + 1 if g else 0 for t, g in zip(texts, good)])])
-    (from_a, from_b), owner = _windows((a, b), documents, sides)
-
-    # Number the windows by their ids; the first of each kind is aligned.
-    raw, memo = (a.tobytes(), b.tobytes()), {}
-    edges = zip(*((4 * edge[k:len(edge) - 1 + k]).tolist() for edge in (from_a, from_b) for k in (0, 1)))
-    kinds = np.array([memo.setdefault((raw[0][p:q], raw[1][r:s]), len(memo)) for p, q, r, s in edges], np.int32)
-    ids = [np.frombuffer(b"".join(key[i] for key in memo), "<u4") for i in (0, 1)]
-    at_a, at_b, closed = align(*ids, tuple(side.lengths for side in sides))
-    ends_a = np.cumsum([len(key[0]) // 4 for key in memo], dtype=np.int64)
-    link_ends = np.searchsorted(at_a, ends_a)  # links are in order, so those of a window lie together
+    edges, owner = _windows(ids, documents, sides)
+    kinds, first = _numbered(ids, edges)
+
+    # One window of each kind is aligned, all of them at once.
+    lengths = [np.diff(e)[first] for e in edges]
+    a, b = (_take(i, e[:-1], np.diff(e), first) for i, e in zip(ids, edges))
+    if not exactly and b"".join(map(sides[0].spelled.__getitem__, a.tolist())) != b"".join(map(sides[1].spelled.__getitem__, b.tolist())):
+        return _chunk(doc_ids, texts, encoded, sides, True)
+    at_a, at_b, closed = align(a, b, tuple(side.lengths for side in sides))
+    link_ends = np.searchsorted(at_a, np.cumsum(lengths[0]))  # links are in order, so those of a window lie together
     links = np.diff(link_ends, prepend=0)
-    pairs, link_pairs = np.unique(ids[0][at_a].astype(np.int64) * _PAIR + ids[1][at_b], return_inverse=True)
+    pairs, link_pairs = np.unique(a[at_a].astype(np.int64) * _PAIR + b[at_b], return_inverse=True)
+    upto = np.concatenate([[0], np.cumsum(closed)])
+    groups = upto[link_ends] - upto[link_ends - links]
+    of_token = tuple(upto[np.searchsorted(at, np.arange(len(i)))] for at, i in ((at_a, a), (at_b, b)))
+    spelled = _spelled_groups(a, b, of_token, groups)
 
-    lists = [x.tolist() for x in (*ids, at_a, at_b, closed)]
-    spelled = [_spelled_groups(lists[0], lists[1], *(x[p:q] for x in lists[2:])) for p, q in zip((link_ends - links).tolist(), link_ends.tolist())]
-    groups = np.add.reduceat(closed, link_ends - links, dtype=np.int64) if len(links) else links
     by_doc = np.searchsorted(owner, np.arange(len(texts) + 1))
-    often, first = np.zeros(len(pairs), np.int32), np.zeros(len(pairs), np.int64)
+    often, seen = np.zeros(len(pairs), np.int32), np.zeros(len(pairs), np.int64)
     counts, hashes = [], []
     for i, (p, q) in enumerate(zip(by_doc.tolist(), by_doc[1:].tolist())):
         own = kinds[p:q]
         held = _take(link_pairs, link_ends - links, links, own)
         place = np.arange(len(held))
-        first[held[::-1]] = place[::-1]
-        often[held[first[held] == place]] += 1
+        seen[held] = place  # the last place of each pair stays
+        often[held[seen[held] == place]] += 1
         counts.append([sizes[0][i], sizes[1][i], groups[own].sum(), len(held), q - p])
-        hashes.append(sha256(";".join([spelled[k] for k in own.tolist()]).encode()).hexdigest() if q > p else "")
+        hashes.append(sha256(b"".join(map(spelled.__getitem__, own.tolist()))[:-1]).hexdigest() if q > p else "")
     return {"doc_ids": doc_ids, "counts": counts, "groups": hashes, "windows": kinds, "links": links, "link_pairs": link_pairs,
             "pairs": pairs, "documents": often}
 
@@ -148,11 +172,13 @@ def _chunks(batches: Iterator[pa.RecordBatch], words: str, pieces: str) -> Itera
     sides, number = _sides(words, pieces), TaskContext.get().partitionId() << 32
     for batch in batches:
         doc_ids, texts = batch.column("doc_id").to_pylist(), [t or "" for t in batch.column("text").to_pylist()]
+        encoded = [side.encoder.encode([before + t for t in texts]) for side, before in zip(sides, (" ", ""))]
         part = np.cumsum([len(t) for t in texts]) // CHUNK
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
         for start, end in zip(edges, edges[1:]):
             if end > start:
-                row = {"chunk": number, **_chunk(doc_ids[start:end], texts[start:end], sides)}
+                some = [list(islice(side, end - start)) for side in encoded]
+                row = {"chunk": number, **_chunk(doc_ids[start:end], texts[start:end], some, sides)}
                 yield pa.RecordBatch.from_arrays([pa.array([row[n]], k) for n, k in _CHUNKS.items()], list(_CHUNKS))
                 number += 1
 
@@ -163,13 +189,13 @@ def _with_counts(chunk: pa.Table, pairs: pa.Table) -> pa.Table:
         return pa.table({n: pa.array([], k) for n, k in _RESULT.items()})
     column = lambda name: chunk.column(name)[0].values
     per_doc = np.array(column("counts").to_pylist(), np.int64).reshape(-1, 5)
-    count, best = np.zeros(len(column("pairs")), np.int64), np.zeros(len(column("pairs")), np.int64)
+    documents, best = np.zeros(len(column("pairs")), np.int64), np.zeros(len(column("pairs")), np.int64)
     place = pairs.column("place").to_numpy()
-    count[place], best[place] = pairs.column("n").to_numpy(), pairs.column("best").to_numpy()
+    documents[place], best[place] = pairs.column("n").to_numpy(), pairs.column("best").to_numpy()
     windows, links, link_pairs = (column(n).to_numpy() for n in ("windows", "links", "link_pairs"))
     ends, of_doc = np.cumsum(links), np.concatenate([[0], np.cumsum(per_doc[:, 4])])
     sums = []
-    for values in (best, count):  # by link, then window, then document
+    for values in (best, documents):  # by link, then window, then document
         upto = np.concatenate([[0], np.cumsum(values[link_pairs])])
         upto = np.concatenate([[0], np.cumsum((upto[ends] - upto[ends - links])[windows])])
         sums.append(upto[of_doc[1:]] - upto[of_doc[:-1]])
