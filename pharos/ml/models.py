@@ -1,7 +1,7 @@
 """The five candidate classifiers on prepared features, and model persistence.
 
-Each fitted candidate is one ``PipelineModel``: preparation stages, the classifier, and ``IndexToString``
-back to text labels, so a saved model carries its fill values, slots and feature list.
+A fitted candidate is a classifier with the preparation of its features, and a saved one carries both: fill values,
+feature list and the table of slots.
 """
 
 from __future__ import annotations
@@ -9,23 +9,26 @@ from __future__ import annotations
 import json
 import math
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier, LinearSVC, LogisticRegression, OneVsRest, RandomForestClassifier,
 )
-from pyspark.ml.feature import IndexToString, SQLTransformer, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharos.ml.prep import FEATURES, FILLED, PLAIN, Preparation
+from pharos.ml import knn
+from pharos.ml.prep import FEATURES, NUMBERS, SLOTS, Preparation, matrix
 
 LABEL = "__label"
 WEIGHT = "__weight"
 PREDICTION = "prediction"
-PREDICTED = "predicted_label"
-RFF = "__rff"
+#: Number of random features that stand for the Gaussian kernel.
+COMPONENTS = 128
 
 CANDIDATES = ["LogisticRegression", "RandomForest", "GradientBoosting", "SVM", "KNN"]
 
@@ -49,124 +52,130 @@ def with_weights(df: DataFrame, target: str, weights: dict[str, tuple[int, float
     return df.withColumn(WEIGHT, expr)
 
 
-def _uniform(seed: int, d: int, j: str, t: int) -> str:
-    return f"((pmod(xxhash64({seed}, {d}, {j}, {t}), 2147483647) + 1D) / 2147483649D)"
+def _normal(seed: int, slots: np.ndarray, components: int) -> np.ndarray:
+    """Normal numbers for each slot and component, always the same for the same slot.
 
+    They are worked out from the slot's number (by SplitMix64 and Box-Muller), so no table of all slots is kept.
+    """
+    def uniform(stream: int) -> np.ndarray:
+        x = (slots.astype(np.uint64)[:, None] * np.uint64(components) + np.arange(components, dtype=np.uint64)) * np.uint64(2) + np.uint64(stream)
+        x = (x + np.uint64(seed) * np.uint64(1 << 40)) * np.uint64(0x9E3779B97F4A7C15)
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(np.float64) / (1 << 53)
 
-def _gauss(seed: int, d: int, j: str) -> str:
-    return f"(sqrt(-2D * ln({_uniform(seed, d, j, 1)})) * cos(2D * pi() * {_uniform(seed, d, j, 2)}))"
+    return np.sqrt(-2 * np.log1p(-uniform(0))) * np.cos(2 * np.pi * uniform(1))
 
 
-def rff_stages(prep: Preparation, gamma: float, components: int, seed: int) -> list:
-    """Random Fourier features of the Gaussian kernel (Rahimi and Recht, 2007) as SQL, fully in the JVM.
+def random_features(slots: np.ndarray, numbers: np.ndarray, n_slots: int, gamma: float, components: int = COMPONENTS, seed: int = 42) -> np.ndarray:
+    """Random Fourier features (Rahimi and Recht, 2007): their products approximate ``exp(-gamma * distance ** 2)``.
 
-    ``z_d(x) = sqrt(2/D) cos(w_d . x + b_d)`` with ``w_d ~ N(0, 2 gamma I)``. Weights are derived from hashes
-    of (seed, component, feature slot), so no matrix is shipped or stored and reruns agree. One-hot inputs
-    contribute the weight of their slot; an unseen category contributes nothing.
+    Each row is its indicators and numbers times a random matrix; unseen categories (-1) set no indicator.
     """
-    offsets, off = {}, 0
-    for c in prep.categorical:
-        offsets[c] = off
-        off += len(prep.slots[c])
-    cols = []
-    for d in range(components):
-        terms = [f"CASE WHEN `{c}{PLAIN}` < {len(prep.slots[c])} THEN "
-                 f"{_gauss(seed, d, f'{offsets[c]} + CAST(`{c}{PLAIN}` AS INT)')} ELSE 0D END" for c in prep.categorical]
-        terms += [f"{_gauss(seed, d, str(off + k))} * `{c}{FILLED}`" for k, c in enumerate(prep.numeric)]
-        inner = " + ".join(terms) if terms else "0D"
-        cols.append(f"sqrt({2.0 / components}D) * cos(sqrt({2.0 * gamma}D) * ({inner}) + 2D * pi() * "
-                    f"{_uniform(seed, d, '-1', 3)}) AS `{RFF}{d}`")
-    return [SQLTransformer(statement="SELECT *, " + ", ".join(cols) + " FROM __THIS__"),
-            VectorAssembler(inputCols=[f"{RFF}{d}" for d in range(components)], outputCol=RFF)]
-
-
-def rbf_gamma(prepared_train: DataFrame, prep: Preparation) -> float:
+    places = np.arange(n_slots, n_slots + numbers.shape[1])
+    turned = numbers @ _normal(seed, places, components)
+    for column in slots.T:
+        known, at = np.unique(column, return_inverse=True)
+        turned += np.where(known[:, None] >= 0, _normal(seed, np.maximum(known, 0), components), 0)[at]
+    shift = 2 * np.pi * np.random.default_rng(seed).random(components)
+    return np.sqrt(2 / components) * np.cos(np.sqrt(2 * gamma) * turned + shift)
+
+
+def with_random_features(encoded: DataFrame, n_slots: int, gamma: float) -> DataFrame:
+    """Encoded rows with their random features as ``FEATURES``."""
+    def vectors(slots: pa.Array, numbers: pa.Array) -> pa.Array:
+        found = random_features(matrix(slots), matrix(numbers), n_slots, gamma)
+        ends = pa.array(np.arange(len(found) + 1, dtype=np.int32) * COMPONENTS)
+        return pa.StructArray.from_arrays(
+            [pa.array(np.ones(len(found), np.int8)), pa.nulls(len(found), pa.int32()), pa.nulls(len(found), pa.list_(pa.int32())),
+             pa.ListArray.from_arrays(ends, found.ravel())], ["type", "size", "indices", "values"])
+
+    return encoded.withColumn(FEATURES, F.arrow_udf(vectors, VectorUDT())(SLOTS, NUMBERS))
+
+
+def rbf_gamma(encoded: DataFrame, prep: Preparation) -> float:
     """``1 / (features * variance of all training feature values)``, from one aggregation."""
-    n_cat = len(prep.categorical)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for c in prep.numeric:
-        aggs += [F.sum(f"{c}{FILLED}").alias(f"s_{c}"), F.sum(F.col(f"{c}{FILLED}") ** 2).alias(f"q_{c}")]
-    row = prepared_train.agg(*aggs).first().asDict()
-    n, width = row["n"], prep.width()
-    total = n * width
-    s = n * n_cat + sum(row[f"s_{c}"] or 0.0 for c in prep.numeric)
-    q = n * n_cat + sum(row[f"q_{c}"] or 0.0 for c in prep.numeric)
-    var = q / total - (s / total) ** 2 if total else 0.0
-    return 1.0 / (width * var) if var > 0 else 1.0
+    total = lambda f: F.sum(F.aggregate(F.transform(NUMBERS, f), F.lit(0.0), lambda a, x: a + x))
+    n, s, q = encoded.agg(F.count("*"), total(lambda x: x), total(lambda x: x * x)).first()
+    values, ones = n * prep.width(), n * len(prep.categorical)
+    var = (ones + (q or 0.0)) / values - ((ones + (s or 0.0)) / values) ** 2 if values else 0.0
+    return 1.0 / (prep.width() * var) if var > 0 else 1.0
 
 
 @dataclass
 class FittedModel:
+    """A classifier with its preparation. With ``gamma`` it works on random features, else on the assembled vector."""
+
     name: str
-    model: PipelineModel | None
     classes: list[str]
     prep: Preparation
+    classifier: PipelineModel | None = None
+    gamma: float | None = None
+    neighbours: DataFrame | None = None
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(df).withColumnRenamed(PREDICTED, "__pred")
+    def features(self, encoded: DataFrame) -> DataFrame:
+        return self.prep.vectors(encoded) if self.gamma is None else with_random_features(encoded, self.prep.n_slots, self.gamma)
 
+    def predict(self, df: DataFrame) -> DataFrame:
+        """``df`` with the predicted label as ``__pred``; rows that are encoded already are taken as they are."""
+        encoded = df if SLOTS in df.columns else self.prep.encode(df)
+        scored = self.classifier.transform(self.features(encoded)) if self.neighbours is None else knn.vote(self.neighbours, encoded)
+        return scored.select(*[c for c in df.columns if c not in (SLOTS, NUMBERS)], self.label().alias("__pred"))
 
-def _finish(prep_model: PipelineModel, extra: list, clf_model, classes: list[str]) -> PipelineModel:
-    return PipelineModel(stages=list(prep_model.stages) + extra + [clf_model, IndexToString(
-        inputCol=PREDICTION, outputCol=PREDICTED, labels=classes)])
+    def label(self) -> F.Column:
+        """The text of the predicted class."""
+        return F.element_at(F.array(*[F.lit(c) for c in self.classes]), F.col(PREDICTION).cast("int") + 1)
 
 
 def spread_rows(rows: DataFrame) -> DataFrame:
-    """Training rows for all cores: a small table is read by few tasks, yet each row costs much work.
-
-    Attributes of the vector's slots are left out; trees would otherwise look up each slot's kind for each row.
-    """
+    """Training rows for all cores: a small table is read by few tasks, yet each row costs much work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    rows = rows.withMetadata(FEATURES, {})
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def fit_candidate(name: str, prep: Preparation, prep_model: PipelineModel, prepared_train: DataFrame,
-                  classes: list[str], seed: int = 42) -> FittedModel:
-    """Fit one candidate on already prepared (filled, indexed, assembled, labelled, weighted) rows."""
-    if name != "SVM":  # its random features take much memory per task, so few tasks make them
-        prepared_train = spread_rows(prepared_train)
-    n = prepared_train.count()
+def fit_candidate(name: str, prep: Preparation, encoded_train: DataFrame, classes: list[str], seed: int = 42) -> FittedModel:
+    """Fit one candidate on encoded, labelled and weighted rows."""
+    if name == "KNN":
+        return FittedModel(name, classes, prep, neighbours=encoded_train.select(SLOTS, NUMBERS, LABEL))
+    n = encoded_train.count()
+    fitted = FittedModel(name, classes, prep, gamma=rbf_gamma(encoded_train, prep) if name == "SVM" else None)
+    # Written once, as the optimizers pass over them many times.
+    rows = spread_rows(fitted.features(encoded_train).select(FEATURES, LABEL, WEIGHT)).checkpoint()
+    common = {"featuresCol": FEATURES, "labelCol": LABEL}
     if name == "LogisticRegression":
         # sklearn's C = 1 on the summed weighted loss equals Spark's mean loss with regParam 1 / sum(weights).
-        total_w = prepared_train.agg(F.sum(WEIGHT)).first()[0] or float(n)
-        clf = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, maxIter=1500,
-                                 regParam=1.0 / total_w, elasticNetParam=0.0, standardization=False,
-                                 family="multinomial")
-        return FittedModel(name, _finish(prep_model, [], clf.fit(prepared_train), classes), classes, prep)
-    if name == "RandomForest":
-        clf = RandomForestClassifier(featuresCol=FEATURES, labelCol=LABEL, weightCol=WEIGHT, numTrees=300,
-                                     impurity="gini", featureSubsetStrategy="sqrt", maxDepth=30, seed=seed,
+        total = rows.agg(F.sum(WEIGHT)).first()[0] or float(n)
+        clf = LogisticRegression(**common, weightCol=WEIGHT, maxIter=1500, regParam=1.0 / total, elasticNetParam=0.0,
+                                 standardization=False, family="multinomial")
+    elif name == "RandomForest":
+        clf = RandomForestClassifier(**common, weightCol=WEIGHT, numTrees=300, impurity="gini", featureSubsetStrategy="sqrt",
+                                     maxDepth=30, seed=seed,
                                      # Engine settings only: deep trees train faster with cached node ids
                                      # and more nodes split per pass over the data.
                                      cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
-        return FittedModel(name, _finish(prep_model, [], clf.fit(prepared_train), classes), classes, prep)
-    if name == "GradientBoosting":
-        gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, maxIter=100, stepSize=0.1, maxDepth=3, seed=seed)
-        clf = OneVsRest(classifier=gbt, featuresCol=FEATURES, labelCol=LABEL, parallelism=len(classes))
-        return FittedModel(name, _finish(prep_model, [], clf.fit(prepared_train), classes), classes, prep)
-    if name == "SVM":
-        gamma = rbf_gamma(prepared_train, prep)
-        extra = rff_stages(prep, gamma, components=64, seed=seed)
-        feats = prepared_train
-        for st in extra:
-            feats = st.transform(feats)
-        # Materialize the random features once; the optimizer passes over them many times.
-        feats = feats.select(RFF, LABEL).checkpoint(eager=True)
-        svc = LinearSVC(featuresCol=RFF, labelCol=LABEL, regParam=1.0 / max(n, 1), maxIter=100, standardization=False)
-        clf = OneVsRest(classifier=svc, featuresCol=RFF, labelCol=LABEL, parallelism=len(classes))
-        return FittedModel(name, _finish(prep_model, extra, clf.fit(feats), classes), classes, prep)
-    raise ValueError(f"unknown candidate {name!r}")
+    elif name == "GradientBoosting":
+        gbt = GBTClassifier(**common, maxIter=100, stepSize=0.1, maxDepth=3, seed=seed)
+        clf = OneVsRest(**common, classifier=gbt, parallelism=len(classes))
+    elif name == "SVM":
+        svc = LinearSVC(**common, regParam=1.0 / max(n, 1), maxIter=100, standardization=False)
+        clf = OneVsRest(**common, classifier=svc, parallelism=len(classes))
+    else:
+        raise ValueError(f"unknown candidate {name!r}")
+    return replace(fitted, classifier=PipelineModel([clf.fit(rows)]))
 
 
 def save_model(fitted: FittedModel, path: str) -> None:
-    """Save the model with its preparation and feature list as one folder."""
-    fitted.model.write().overwrite().save(os.path.join(path, "pipeline"))
-    meta = {"name": fitted.name, "classes": fitted.classes, "categorical": fitted.prep.categorical,
-            "numeric": fitted.prep.numeric, "modes": fitted.prep.modes, "medians": fitted.prep.medians,
-            "slots": fitted.prep.slots}
-    SparkSession.getActiveSession().createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-        .write.mode("overwrite").text(os.path.join(path, "meta"))
+    """Save the model with its preparation and feature list as one new folder."""
+    spark, p = SparkSession.getActiveSession(), fitted.prep
+    if fitted.neighbours is None:
+        fitted.classifier.write().save(os.path.join(path, "classifier"))
+    else:
+        fitted.neighbours.write.parquet(os.path.join(path, "neighbours"))
+    if p.categorical:
+        spark.read.parquet(os.path.join(p.vocabulary, "slots")).write.partitionBy("place").parquet(os.path.join(path, "slots"))
+    meta = {"name": fitted.name, "classes": fitted.classes, "gamma": fitted.gamma, "categorical": p.categorical, "numeric": p.numeric,
+            "modes": p.modes, "medians": p.medians, "n_slots": p.n_slots}
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(os.path.join(path, "meta"))
 
 
 def load_model(path: str) -> FittedModel:
@@ -177,8 +186,10 @@ def load_model(path: str) -> FittedModel:
     except Exception as exc:
         raise FileNotFoundError(f"no model artifact under {path}") from exc
     prep = Preparation(meta["categorical"], meta["numeric"], {k: tuple(v) for k, v in meta["modes"].items()},
-                       {k: tuple(v) for k, v in meta["medians"].items()}, meta["slots"])
-    return FittedModel(meta["name"], PipelineModel.load(os.path.join(path, "pipeline")), meta["classes"], prep)
+                       {k: tuple(v) for k, v in meta["medians"].items()}, meta["n_slots"], path)
+    if meta["name"] == "KNN":
+        return FittedModel("KNN", meta["classes"], prep, neighbours=spark.read.parquet(os.path.join(path, "neighbours")))
+    return FittedModel(meta["name"], meta["classes"], prep, PipelineModel.load(os.path.join(path, "classifier")), meta["gamma"])
 
 
 def accuracy_of(pred: DataFrame, target: str, prediction: str = "__pred") -> float:

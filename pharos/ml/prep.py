@@ -2,25 +2,25 @@
 
 Fill values and slots come from per-(column, value) count tables built by one aggregation over a stacked
 long form of the training rows, so every column is handled in one pass and partial aggregation keeps the
-shuffle to distinct values. The vocabulary of categories is the model's own size and is held by the fitted
-indexer, as in MLlib.
+shuffle to distinct values. The vocabulary may hold every patient, so it is a table and never leaves the
+executors: rows find their slots by a join with each column's part, which Spark broadcasts only if it is small.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import os
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pharos.functions.numbers import is_number_text
 
-FILLED = "__f"
-INDEXED = "__i"
-PLAIN = "__p"
-ONE_HOT = "__oh"
+#: Added by ``Preparation.encode``: the slot of each categorical value (-1 if unseen), and the filled numbers.
+SLOTS, NUMBERS = "__slots", "__numbers"
 FEATURES = "features"
 
 
@@ -85,81 +85,102 @@ def approx_median_values(train: DataFrame, cols: list[str], accuracy: int = 100_
     return {r[0]: (float(r[1]), int(r[2])) for r in rows}
 
 
-def category_slots(train: DataFrame, cols: list[str], fills: dict[str, tuple[str, int]]) -> dict[str, list[str]]:
-    """Sorted distinct training values per categorical column, after filling nulls with the mode."""
+def write_vocabulary(train: DataFrame, cols: list[str], fills: dict[str, tuple[str, int]], path: str) -> int:
+    """Number the distinct training values of ``cols``, nulls filled, and return how many there are.
+
+    Slots run through the columns in order, and in each through its values in code-point order. ``path`` gets a folder
+    for each column with ``category, slot``. Values are sorted by range, so a slot is a value's place in its partition
+    after the values of the partitions before.
+    """
+    spark = train.sparkSession
     if not cols:
-        return {}
+        return 0
     filled = train.select(*[F.coalesce(F.col(c).cast("string"), F.lit(fills[c][0])).alias(c) for c in cols])
-    rows = _stacked(filled, cols, "string").distinct().collect()
-    slots: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        slots[r[0]].append(r[1])
-    return {c: sorted(v) for c, v in slots.items()}
-
-
-def sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return repr(float(value)) if isinstance(value, float) else str(value)
+    pairs = F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).alias("category")) for i, c in enumerate(cols)])
+    ordered = os.path.join(path, "ordered")
+    (filled.select(F.inline(pairs)).distinct().repartitionByRange("place", "category").sortWithinPartitions("place", "category")
+     .withColumn("at", F.monotonically_increasing_id()).write.parquet(ordered))
+    values = spark.read.parquet(ordered).withColumn("part", F.shiftright("at", 33))
+    sizes = values.groupBy("part").agg(F.count("*").alias("n"))  # one row for each partition
+    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    slot = F.col("before") + F.col("at").bitwiseAND(F.lit((1 << 33) - 1))
+    (values.join(F.broadcast(before), "part").select("place", "category", slot.cast("int").alias("slot"))
+     .write.partitionBy("place").parquet(os.path.join(path, "slots")))
+    return values.count()
+
+
+def matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix."""
+    flat = lists.flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(len(lists), len(flat) // max(1, len(lists)))
+
+
+def _vectors(slots: pa.Array, numbers: pa.Array, n_slots: int) -> pa.Array:
+    """Sparse vectors with 1 in each slot, then the numbers."""
+    rows = len(slots)
+    slots, numbers = matrix(slots), matrix(numbers)
+    places = np.hstack([slots, np.broadcast_to(np.arange(n_slots, n_slots + numbers.shape[1]), (rows, numbers.shape[1]))]).astype(np.int32)
+    values, held = np.hstack([np.ones(slots.shape), numbers]), places >= 0
+    ends = np.concatenate([[0], np.cumsum(held.sum(1))]).astype(np.int32)
+    return pa.StructArray.from_arrays(
+        [pa.array(np.zeros(rows, np.int8)), pa.array(np.full(rows, n_slots + numbers.shape[1], np.int32)),
+         pa.ListArray.from_arrays(ends, places[held]), pa.ListArray.from_arrays(ends, values[held])], ["type", "size", "indices", "values"])
 
 
 @dataclass
 class Preparation:
-    """Fitted preparation: which columns are used, their fill values and the categorical slots."""
+    """Fitted preparation: which columns are used, their fill values, and the table of categorical slots."""
 
     categorical: list[str]
     numeric: list[str]
-    modes: dict[str, tuple[str, int]] = field(default_factory=dict)
-    medians: dict[str, tuple[float, int]] = field(default_factory=dict)
-    slots: dict[str, list[str]] = field(default_factory=dict)
-
-    def fill_statement(self) -> str:
-        parts = [f"coalesce(CAST(`{c}` AS STRING), {sql_literal(self.modes[c][0])}) AS `{c}{FILLED}`" for c in self.categorical]
-        parts += [f"coalesce(CAST(`{c}` AS DOUBLE), {sql_literal(self.medians[c][0])}) AS `{c}{FILLED}`" for c in self.numeric]
-        return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
-
-    def stages(self) -> list:
-        """Persistable MLlib stages: fill (SQL), index (fixed vocabulary), one-hot, assemble."""
-        stages = [SQLTransformer(statement=self.fill_statement())]
-        if self.categorical:
-            stages.append(StringIndexerModel.from_arrays_of_labels(
-                [self.slots[c] for c in self.categorical], inputCols=[f"{c}{FILLED}" for c in self.categorical],
-                outputCols=[f"{c}{INDEXED}" for c in self.categorical], handleInvalid="keep"))
-            # Plain copies of the indices without attribute metadata: the encoder then sizes each block from
-            # the training indices (every training category occurs), and an unseen index is dropped as invalid.
-            plain = ", ".join(f"CAST(`{c}{INDEXED}` AS DOUBLE) + 0D AS `{c}{PLAIN}`" for c in self.categorical)
-            stages.append(SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"))
-            stages.append(OneHotEncoder(inputCols=[f"{c}{PLAIN}" for c in self.categorical],
-                                        outputCols=[f"{c}{ONE_HOT}" for c in self.categorical], dropLast=True,
-                                        handleInvalid="keep"))
-        stages.append(VectorAssembler(
-            inputCols=[f"{c}{ONE_HOT}" for c in self.categorical] + [f"{c}{FILLED}" for c in self.numeric],
-            outputCol=FEATURES))
-        return stages
-
-    def fit_pipeline(self, train: DataFrame) -> PipelineModel:
-        return Pipeline(stages=self.stages()).fit(train)
-
-    def layout(self) -> list[tuple[str, str, int]]:
-        out, slot = [], 0
-        for c in self.categorical:
-            for v in self.slots[c]:
-                out.append((c, v, slot))
-                slot += 1
+    modes: dict[str, tuple[str, int]]
+    medians: dict[str, tuple[float, int]]
+    n_slots: int
+    vocabulary: str
+
+    def _slots(self, spark: SparkSession, place: int) -> DataFrame:
+        return spark.read.schema("category string, slot int").parquet(os.path.join(self.vocabulary, "slots", f"place={place}"))
+
+    def layout(self, spark: SparkSession) -> DataFrame:
+        """``column, category, slot`` of every slot."""
+        out = spark.createDataFrame([], "column string, category string, slot int")
+        for place, c in enumerate(self.categorical):
+            out = out.unionByName(self._slots(spark, place).withColumn("column", F.lit(c)))
         return out
 
     def width(self) -> int:
-        return sum(len(self.slots[c]) for c in self.categorical) + len(self.numeric)
+        return self.n_slots + len(self.numeric)
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``SLOTS`` and ``NUMBERS``; nulls are filled first."""
+        out, found = df, []
+        for place, c in enumerate(self.categorical):
+            own = self._slots(df.sparkSession, place).select(F.col("category").alias(f"__c{place}"), F.col("slot").alias(f"__s{place}"))
+            value = F.coalesce(F.col(c).cast("string"), F.lit(self.modes[c][0]))
+            out = out.join(own, value == F.col(f"__c{place}"), "left")
+            found.append(F.coalesce(f"__s{place}", F.lit(-1)))
+        numbers = [F.coalesce(F.col(c).cast("double"), F.lit(float(self.medians[c][0]))) for c in self.numeric]
+        return out.select(*df.columns, F.array(*found).cast("array<int>").alias(SLOTS), F.array(*numbers).cast("array<double>").alias(NUMBERS))
 
+    def vectors(self, encoded: DataFrame) -> DataFrame:
+        """Encoded rows with the assembled vector ``FEATURES``: indicators, then unscaled numbers."""
+        n_slots = self.n_slots
 
-def fit_preparation(train: DataFrame, roles: list[tuple[str, str]], exact_median: bool = True) -> Preparation:
-    """Fill values and slots from training rows; columns with no non-null training value are dropped."""
+        def vectors(slots: pa.Array, numbers: pa.Array) -> pa.Array:
+            return _vectors(slots, numbers, n_slots)
+
+        return encoded.withColumn(FEATURES, F.arrow_udf(vectors, VectorUDT())(SLOTS, NUMBERS))
+
+
+def fit_preparation(train: DataFrame, roles: list[tuple[str, str]], path: str, exact_median: bool = True) -> Preparation:
+    """Fill values and slots from training rows; columns with no non-null training value are dropped.
+
+    ``path`` is a new folder for the vocabulary.
+    """
     cat = [c for c, r in roles if r == "categorical"]
     num = [c for c, r in roles if r == "numeric"]
     modes = mode_values(train, cat)
     medians = (median_values if exact_median else approx_median_values)(train, num)
     cat = [c for c in cat if c in modes]
     num = [c for c in num if c in medians]
-    return Preparation(cat, num, modes, medians, category_slots(train, cat, modes))
+    return Preparation(cat, num, modes, medians, write_vocabulary(train, cat, modes, path), path)

@@ -10,7 +10,6 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +34,11 @@ class TrainingSet:
     test: DataFrame
     roles: list[tuple[str, str]]
     prep: prep.Preparation
-    prep_model: PipelineModel
     classes: list[str]
-    weights: dict[str, tuple[int, float]]
-    prepared_train: DataFrame
+    encoded_train: DataFrame
+
+    def fit(self, name: str) -> models.FittedModel:
+        return models.fit_candidate(name, self.prep, self.encoded_train, self.classes, SPLIT_SEED)
 
 
 def _write_read(df: DataFrame, path: str) -> DataFrame:
@@ -54,19 +54,15 @@ def split_rows(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
 
 
 def prepare(labelled: DataFrame, root: str, exact_median: bool = True) -> TrainingSet:
-    """Roles, fill values, slots and the prepared training rows, fitted on training rows only."""
+    """Roles, fill values and slots, fitted on training rows only, and both sides encoded once for all candidates."""
     train = labelled.filter(F.col("split") == "train")
-    test = labelled.filter(F.col("split") == "test")
     roles = prep.infer_roles(train.select(*FULL_COLUMNS), TARGET)
-    fitted = prep.fit_preparation(train, roles, exact_median)
-    classes = sorted(r[0] for r in train.select(TARGET).distinct().collect() if r[0] is not None)
+    fitted = prep.fit_preparation(train, roles, os.path.join(root, "vocabulary"), exact_median)
     weights = models.balanced_weights(train, TARGET)
-    prep_model = fitted.fit_pipeline(train)
-    prepared = models.with_weights(models.label_index(prep_model.transform(train), TARGET, classes), TARGET, weights)
-    # Indexer outputs carry attribute metadata that Parquet cannot store; their plain copies are kept.
-    prepared = _write_read(prepared.drop(*[f"{c}{prep.INDEXED}" for c in fitted.categorical]),
-                           os.path.join(root, "prepared_train"))
-    return TrainingSet(root, train, test, roles, fitted, prep_model, classes, weights, prepared)
+    classes = sorted(weights)
+    known = models.with_weights(models.label_index(fitted.encode(train), TARGET, classes), TARGET, weights)
+    test = _write_read(fitted.encode(labelled.filter(F.col("split") == "test")), os.path.join(root, "encoded_test"))
+    return TrainingSet(root, train, test, roles, fitted, classes, _write_read(known, os.path.join(root, "encoded_train")))
 
 
 def training_set(spark: SparkSession, data_dir: str, job: str) -> TrainingSet:
@@ -80,8 +76,7 @@ def predictions(fitted: models.FittedModel, rows: DataFrame) -> DataFrame:
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     ts = training_set(spark, data_dir, name.lower())
-    fitted = models.fit_candidate(name, ts.prep, ts.prep_model, ts.prepared_train, ts.classes, SPLIT_SEED)
-    return predictions(fitted, ts.test)
+    return predictions(ts.fit(name), ts.test)
 
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,14 +117,14 @@ def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     ts = training_set(spark, data_dir, "layout")
-    return spark.createDataFrame(ts.prep.layout(), "column string, category string, slot int")
+    return ts.prep.layout(spark)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assembled vector per training row: indicators, then unscaled numeric values."""
     from pyspark.ml.functions import vector_to_array
     ts = training_set(spark, data_dir, "assemble")
-    return ts.prepared_train.select("row_hash", TARGET, vector_to_array(F.col(prep.FEATURES)).alias("features"))
+    return ts.prep.vectors(ts.encoded_train).select("row_hash", TARGET, vector_to_array(F.col(prep.FEATURES)).alias("features"))
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,37 +150,20 @@ def fit_rbf_svm_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_predict(spark, data_dir, "SVM")
 
 
-def _knn(ts: TrainingSet, max_rings: int | None = None) -> DataFrame:
-    # Ids are taken once and written, so the query rows and their labels stay paired.
-    test_prepared = ts.prep_model.transform(ts.test).withColumn("__qid", F.monotonically_increasing_id())
-    test_prepared = _write_read(test_prepared.drop(*[f"{c}{prep.INDEXED}" for c in ts.prep.categorical]),
-                                os.path.join(ts.root, "knn_test"))
-    tr = knn.encoded(ts.prepared_train, ts.prep, "row_hash", TARGET)
-    q = knn.encoded(test_prepared, ts.prep, "__qid", None)
-    counter = iter(range(10_000))
-    out = knn.knn_predict(tr, q, 5, checkpoint=lambda df: _write_read(df, os.path.join(ts.root, f"knn_round_{next(counter)}")),
-                          max_rings=max_rings)
-    ids = test_prepared.select("__qid", "row_hash", TARGET)
-    return ids.join(out, ids["__qid"] == out["id"]).select("row_hash", TARGET, "prediction", F.col("dk").alias("d5"))
+def _neighbour_votes(ts: TrainingSet, exact: bool) -> DataFrame:
+    fitted = ts.fit("KNN")
+    return knn.vote(fitted.neighbours, ts.test, exact=exact).select(
+        "row_hash", TARGET, fitted.label().alias("prediction"), F.col(knn.DISTANCE).alias("d5"))
 
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact five-nearest-neighbour vote for each test row, with the fifth distance."""
-    return _knn(training_set(spark, data_dir, "knn"))
+    return _neighbour_votes(training_set(spark, data_dir, "knn"), exact=True)
 
 
 def knn_classify_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-nearest-neighbour vote from the query's own and adjacent grid cells, or farther ones if these hold too few rows."""
-    return _knn(training_set(spark, data_dir, "knn_approx"), max_rings=1)
-
-
-def _knn_accuracy(ts: TrainingSet, test: DataFrame | None = None) -> float:
-    saved = ts.test
-    if test is not None:
-        ts.test = test
-    pred = _knn(ts)
-    ts.test = saved
-    return models.accuracy_of(pred.withColumnRenamed("prediction", "__pred"), TARGET)
+    """Five-nearest-neighbour vote among the training rows of each test row's own cell."""
+    return _neighbour_votes(training_set(spark, data_dir, "knn_approx"), exact=False)
 
 
 def _leaderboard(ts: TrainingSet, *row_sets: DataFrame, keep: str | None = None) -> tuple[dict[str, list[float]], models.FittedModel | None]:
@@ -195,10 +173,7 @@ def _leaderboard(ts: TrainingSet, *row_sets: DataFrame, keep: str | None = None)
     """
     board, kept = {}, None
     for name in models.CANDIDATES:
-        if name == "KNN":
-            board[name] = [_knn_accuracy(ts, rows) for rows in row_sets]
-            continue
-        fitted = models.fit_candidate(name, ts.prep, ts.prep_model, ts.prepared_train, ts.classes, SPLIT_SEED)
+        fitted = ts.fit(name)
         board[name] = [models.accuracy_of(fitted.predict(rows), TARGET) for rows in row_sets]
         kept = fitted if name == keep else kept
         del fitted
@@ -217,7 +192,7 @@ def train_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def persist_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the chosen model with its preparation, load it back and compare predictions row by row."""
     ts = training_set(spark, data_dir, "persist")
-    fitted = models.fit_candidate("LogisticRegression", ts.prep, ts.prep_model, ts.prepared_train, ts.classes)
+    fitted = ts.fit("LogisticRegression")
     path = os.path.join(ts.root, "runs", uuid.uuid4().hex[:12], "model")
     models.save_model(fitted, path)
     reloaded = models.load_model(path)
@@ -275,7 +250,7 @@ def accuracy_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_training(spark: SparkSession, data_dir: str, job: str = "train") -> tuple[TrainingSet, models.FittedModel, str]:
     """Fit the first candidate, save it and its evaluation under a run folder; register it on a pass."""
     ts = training_set(spark, data_dir, job)
-    fitted = models.fit_candidate("LogisticRegression", ts.prep, ts.prep_model, ts.prepared_train, ts.classes)
+    fitted = ts.fit("LogisticRegression")
     run = os.path.join(ts.root, "runs", uuid.uuid4().hex[:12])
     models.save_model(fitted, os.path.join(run, "model"))
     conf = metrics.confusion(fitted.predict(ts.test), TARGET, "__pred")
@@ -317,7 +292,7 @@ def evaluate_unseen_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     ready = _write_read(common.ml_ready_full(spark, data_dir), os.path.join(root, "ml_ready"))
     labelled = split.grouped_split(ready, F.lower(trim_space_tab(F.col("PatientID"))), TEST_SHARE, SPLIT_SEED)
     ts = prepare(_write_read(labelled, os.path.join(root, "split")), root)
-    fitted = models.fit_candidate("LogisticRegression", ts.prep, ts.prep_model, ts.prepared_train, ts.classes)
+    fitted = ts.fit("LogisticRegression")
     columns = [*JOIN_KEYS, "EventType", TARGET, "split"]
     tested = _write_read(fitted.predict(ts.test).select(*columns, F.col("__pred").alias("prediction")), os.path.join(root, "tested"))
     conf = metrics.confusion(tested, TARGET, "prediction")
@@ -344,15 +319,10 @@ def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     inner = inner.withColumn("split", F.when(F.col("__inner") == "test", "test").otherwise("train")).drop("__inner")
     inner = _write_read(inner, os.path.join(root, "inner"))
     ts_val = prepare(inner, os.path.join(root, "validation"))
-    test = labelled.filter(F.col("split") == "test")
+    test = _write_read(ts_val.prep.encode(labelled.filter(F.col("split") == "test")), os.path.join(root, "validation", "final_test"))
     board, _ = _leaderboard(ts_val, ts_val.test, test)
     best = max(models.CANDIDATES, key=lambda m: (board[m][0], -models.CANDIDATES.index(m)))
     ts_full = prepare(labelled, os.path.join(root, "final"))
-    if best == "KNN":  # its prepared training rows are the model; the preparation is needed for new rows
-        ts_full.prepared_train.write.parquet(os.path.join(run, "model", "neighbours"))
-        ts_full.prep_model.write().save(os.path.join(run, "model", "pipeline"))
-    else:
-        chosen = models.fit_candidate(best, ts_full.prep, ts_full.prep_model, ts_full.prepared_train, ts_full.classes)
-        models.save_model(chosen, os.path.join(run, "model"))
+    models.save_model(ts_full.fit(best), os.path.join(run, "model"))
     rows = [(m, float(board[m][0]), float(board[m][1]), m == best) for m in models.CANDIDATES]
     return spark.createDataFrame(rows, "model string, validation_accuracy double, test_accuracy double, chosen boolean")
