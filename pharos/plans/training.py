@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from pharos.spec import FULL_COLUMNS, JOIN_KEYS, MIN_ACCURACY, SPLIT_SEED, TARGE
 # Rule used as a stand-in classifier when checking metrics: event types mapped to a severity.
 RULE_SEVERE = ["Cardiac Arrest", "Respiratory Failure", "Anaphylaxis"]
 RULE_MODERATE = ["Seizure", "Liver Injury", "Hypertension"]
+#: Candidates that are fitted at the same time.
+FITTED_TOGETHER = 3
 
 
 @dataclass
@@ -169,15 +172,16 @@ def knn_classify_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def _leaderboard(ts: TrainingSet, *row_sets: DataFrame, keep: str | None = None) -> tuple[dict[str, list[float]], models.FittedModel | None]:
     """Accuracy of each candidate on each of ``row_sets``, and the fitted model named ``keep``.
 
-    The other models are let go once scored, as a forest of deep trees takes much driver memory.
+    Fitting is a long row of small jobs, so some candidates are fitted at a time. All but the one to keep are let go
+    once scored, as a forest of deep trees takes much driver memory.
     """
-    board, kept = {}, None
-    for name in models.CANDIDATES:
+    def score(name: str) -> tuple[list[float], models.FittedModel | None]:
         fitted = ts.fit(name)
-        board[name] = [models.accuracy_of(fitted.predict(rows), TARGET) for rows in row_sets]
-        kept = fitted if name == keep else kept
-        del fitted
-    return board, kept
+        return [models.accuracy_of(fitted.predict(rows), TARGET) for rows in row_sets], fitted if name == keep else None
+
+    with ThreadPoolExecutor(FITTED_TOGETHER) as pool:
+        scored = dict(zip(models.CANDIDATES, pool.map(score, models.CANDIDATES)))
+    return {name: accuracies for name, (accuracies, _) in scored.items()}, scored[keep][1] if keep else None
 
 
 def train_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
