@@ -11,7 +11,7 @@ from pharos.llm.words import hash_words, windows
 #: Lengths of the character n-grams; a mark stands before and after each word.
 CHARS = (3, 4, 5)
 #: Words whose values a process remembers; beyond it, it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 
 
 def subword_features(words: list[bytes], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
