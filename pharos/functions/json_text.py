@@ -7,9 +7,14 @@ element; wrapped as a field too, text that closes the array itself and opens ano
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRUCTURE = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{},]', re.DOTALL)
+
 
 def _single_quoted(col: Column) -> Column:
     """True when an apostrophe stands outside double-quoted strings, which the JSON functions would let pass."""
@@ -32,3 +37,36 @@ def is_json_object(col: Column) -> Column:
 def is_json_array(col: Column) -> Column:
     """True when the text is exactly one JSON array."""
     return is_single_json(col) & col.rlike(r"^\s*\[")
+
+
+def bracket_balance(col: Column) -> Column:
+    """Opening less closing brackets of the text, those in strings aside."""
+    plain = F.regexp_replace(F.regexp_replace(col, r"(?s)\\.", ""), '"[^"]*+"', "")
+    return F.length(F.regexp_replace(plain, r"[^\[{]", "")) - F.length(F.regexp_replace(plain, r"[^\]}]", ""))
+
+
+def cut_elements(text: str) -> list[str]:
+    """The elements of a JSON array, each exactly as it stands in the text."""
+    depth, start, out = 0, 0, []
+    for part in _STRUCTURE.finditer(text):
+        sign = text[part.start()]
+        if sign in "[{":
+            depth += 1
+            start = part.end() if depth == 1 else start
+        elif sign in "]}":
+            depth -= 1
+            if depth == 0:
+                out.append(text[start:part.start()])
+        elif sign == "," and depth == 1:
+            out.append(text[start:part.start()])
+            start = part.end()
+    out = [element.strip() for element in out]
+    return [] if out == [""] else out
+
+
+def array_elements(col: Column) -> Column:
+    """``cut_elements`` of each text; texts that are no valid JSON array give some list or other."""
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([cut_elements(t or "") for t in texts.to_pylist()], pa.list_(pa.string()))
+
+    return F.arrow_udf(cut, "array<string>")(col)

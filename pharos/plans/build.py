@@ -48,7 +48,9 @@ def write_split_csv(labelled: DataFrame, run_dir: str, split_col: str = "split")
          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(os.path.join(run_dir, part)))
     back = None
     for part in ("train", "test"):
-        text = (spark.read.option("header", True).option("inferSchema", False).options(**EXACT_TEXT).csv(os.path.join(run_dir, part))
+        # An empty text stands in quotes, so only an empty field is null; a text may hold line feeds.
+        text = (spark.read.option("header", True).option("inferSchema", False).options(**EXACT_TEXT)
+                .option("nullValue", "\x00").option("emptyValue", "").option("multiLine", True).csv(os.path.join(run_dir, part))
                 .withColumn(split_col, F.lit(part)))
         back = text if back is None else back.unionByName(text)
     return _cast_like(back, labelled.select(*cols))

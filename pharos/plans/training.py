@@ -11,6 +11,8 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,10 +215,16 @@ def _by_hash():
     return Window.partitionBy("row_hash").orderBy(F.lit(1))
 
 
+def event_type_rule() -> PipelineModel:
+    """The event-type rule as a model that can be saved; it adds ``prediction``."""
+    listed = lambda types: ", ".join(f"'{t}'" for t in types)
+    return PipelineModel([SQLTransformer(statement=(
+        f"SELECT *, CASE WHEN EventType IN ({listed(RULE_SEVERE)}) THEN 'Severe' WHEN EventType IN ({listed(RULE_MODERATE)}) "
+        "THEN 'Moderate' ELSE 'Mild' END AS prediction FROM __THIS__"))])
+
+
 def rule_predictions(ready: DataFrame) -> DataFrame:
-    et = F.col("EventType")
-    pred = F.when(et.isin(*RULE_SEVERE), "Severe").when(et.isin(*RULE_MODERATE), "Moderate").otherwise("Mild")
-    return ready.select(TARGET, pred.alias("prediction"))
+    return event_type_rule().transform(ready).select(TARGET, "prediction")
 
 
 def _rule_confusion(spark: SparkSession, data_dir: str):
@@ -240,12 +248,13 @@ def evaluation_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate the rule's accuracy at 0.85; a pass publishes the evaluation with status PendingManualApproval."""
+    """Gate the rule's accuracy at 0.85; a pass publishes it and its evaluation with status PendingManualApproval."""
     conf = _rule_confusion(spark, data_dir)
     _, _, acc = metrics.accuracy_from(conf)
     passed, status = metrics.gate(acc, MIN_ACCURACY)
     if passed:
         root = os.path.join(workspace(spark, "registry"), status)
+        event_type_rule().write().save(os.path.join(root, "model"))
         metrics.write_document(spark, metrics.evaluation_document(conf), os.path.join(root, "evaluation.json"))
     return spark.createDataFrame([(float(acc), MIN_ACCURACY, passed, status)],
                                  "accuracy double, min_accuracy double, passed boolean, status string")

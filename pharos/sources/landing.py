@@ -9,13 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharos.functions.json_text import is_json_array, is_single_json
+from pharos.functions.json_text import array_elements, bracket_balance, is_json_array, is_single_json
 from pharos.functions.text import strip_ws
 from pharos.operators.ordering import position_within
 
 FILE_KEY = ["file_name", "created_at"]
-#: Lets a JSON string be as long as a Spark string can be.
-LONG_STRINGS = {"maxStringLen": str(2**31 - 1)}
 
 # Reference SQL (DuckDB) for the enrolment landing: header dropped, edges stripped, blank lines dropped.
 LAND_TRIAL_LINES_SQL = """
@@ -42,8 +40,8 @@ def land_trial_lines(lines: DataFrame, raw: str = "raw_csv") -> DataFrame:
 def _file_layouts(nonblank: DataFrame) -> DataFrame:
     """Classify each file by cheap per-file aggregates (partial aggregation, no file is gathered).
 
-    * ``lines``: the first non-blank line is a complete JSON value and more lines follow, so the whole text
-      cannot be one value.
+    * ``lines``: more than one non-blank line, and the first opens nothing that the others could close, or brackets
+      do not match. The whole text then cannot be one value, however many of the lines are malformed.
     * ``array_lines``: ``[`` and ``]`` lines around one complete element per line, each but the last followed
       by a comma. The whole text is then exactly that array, element by element.
     * ``document``: anything else; the file's text is assembled and parsed as a whole.
@@ -52,11 +50,13 @@ def _file_layouts(nonblank: DataFrame) -> DataFrame:
     has_comma = s.endswith(",")
     comma_elem = has_comma & is_single_json(F.expr("substring(s, 1, length(s) - 1)"))
     plain_elem = ~has_comma & is_single_json(s)
+    balance = F.when(comma_elem | plain_elem, 0).otherwise(bracket_balance(s))
     stats = nonblank.groupBy(*FILE_KEY).agg(
         F.count(F.lit(1)).alias("n"),
         F.min_by(s, no).alias("first"),
         F.max_by(s, no).alias("last"),
-        F.min_by(plain_elem, no).alias("first_ok"),
+        F.min_by(balance, no).alias("opened"),
+        F.sum(balance).alias("left_open"),
         F.sum(comma_elem.cast("int")).alias("n_comma"),
         F.sum(plain_elem.cast("int")).alias("n_plain"),
         F.max(F.when(comma_elem, no)).alias("max_comma_no"),
@@ -68,7 +68,7 @@ def _file_layouts(nonblank: DataFrame) -> DataFrame:
         (n_plain == 0) & (n_comma == 0)
     )
     layout = (
-        F.when((n > 1) & F.col("first_ok"), F.lit("lines"))
+        F.when((n > 1) & ((F.col("opened") <= 0) | (F.col("left_open") != 0)), F.lit("lines"))
         .when(bracketed & ordered, F.lit("array_lines"))
         .otherwise(F.lit("document"))
     )
@@ -86,23 +86,12 @@ def _document_records(lines: DataFrame, raw: str) -> DataFrame:
         lambda x: x["t"],
     )
     docs = lines.groupBy(*FILE_KEY).agg(text_lines.alias("ls")).withColumn("text", F.array_join("ls", "\n"))
+    docs = docs.withColumn("elements", array_elements(F.col("text")))
     valid = is_single_json(F.col("text"))
-    as_strings = F.from_json(F.col("text"), "array<string>", LONG_STRINGS)
-    as_variants = F.try_variant_get(F.try_parse_json(F.col("text")), "$", "array<variant>")
-    # Objects and arrays keep their key order through the string form; scalars need their JSON spelling.
-    spelled = F.zip_with(
-        as_strings,
-        as_variants,
-        lambda st, v: F.when(F.schema_of_variant(v).rlike("^(OBJECT|ARRAY)"), st).otherwise(F.to_json(v)),
-    )
-    # Variants refuse very long documents and repeated keys; the string form then stands for scalars too.
-    unread = F.raise_error(F.concat(F.lit("JSON document cannot be split into records: "), F.col("file_name")))
-    elements = F.coalesce(spelled, as_strings, unread.cast("array<string>"))
-    single = F.array(F.element_at(F.from_json(F.concat(F.lit("["), F.col("text"), F.lit("]")), "array<string>", LONG_STRINGS), 1))
     nonblank_lines = F.filter(F.transform(F.col("ls"), lambda x: strip_ws(x)), lambda x: x != "")
     records = (
-        F.when(valid & is_json_array(F.col("text")), elements)
-        .when(valid, single)
+        F.when(valid & is_json_array(F.col("text")), F.col("elements"))
+        .when(valid, F.array(strip_ws(F.col("text"))))
         .otherwise(nonblank_lines)
     )
     return docs.select(*FILE_KEY, F.posexplode(records).alias("pos", "raw_json")).select(

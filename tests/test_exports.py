@@ -12,7 +12,8 @@ from pharos.plans.common import latest_landing_time
 
 
 def test_split_files_keep_texts(spark, tmp_path):
-    rows = [(" padded ", 1, "train"), ('with "quotes", and a comma', 2, "train"), ("back\\slash\\", 3, "test"), (None, 4, "test")]
+    rows = [(" padded ", 1, "train"), ('with "quotes", and a comma', 2, "train"), ("back\\slash\\", 3, "test"), (None, 4, "test"),
+            ("", 5, "train"), ("two\nlines", 6, "test"), ("ends in\r\n", 7, "test")]
     labelled = spark.createDataFrame(rows, "name string, n int, split string")
     assert sorted(map(tuple, write_split_csv(labelled, str(tmp_path)).collect()), key=lambda r: r[1]) == rows
 
@@ -26,13 +27,15 @@ def test_json_text(spark):
 
 def test_one_odd_request_does_not_stop_the_others(spark):
     bodies = [("text/csv", "Age,Age,BMI\n40,50,22"), ("application/json", '\n{"Age": 41}'), ("application/json", "{"), ("text/csv", "Age,BMI"),
-              ("application/json", "[]"), ("application/json", '{"text": "only"}')]
+              ("application/json", "[]"), ("application/json", '{"text": "only"}'), ("application/json", '[{"Age": 1, "Age": 2}]'), ("application/json", '["{}"]'),
+              ("application/json", '[{"Age": 1}, null]'), ("text/csv", '"No,te","Age"\n"a,b",43')]
     requests = spark.createDataFrame([(i, datetime(2025, 1, 1), *b) for i, b in enumerate(bodies)],
                                      "request_id long, received_at timestamp, content_type string, body string")
     records, outcomes = decode_requests(requests)
-    assert {r.request_id: r.fields.get("Age") for r in records.collect()} == {0: "40", 1: "41", 5: None}
+    assert {r.request_id: r.fields.get("Age") for r in records.collect()} == {0: "40", 1: "41", 5: None, 6: "2", 9: "43"}
     assert {r.request_id: r.outcome for r in outcomes.collect()} == {
-        0: "decoded", 1: "decoded", 2: "failed", 3: "empty", 4: "empty", 5: "decoded"}
+        0: "decoded", 1: "decoded", 2: "failed", 3: "empty", 4: "empty", 5: "decoded", 6: "decoded", 7: "failed", 8: "failed", 9: "decoded"}
+    assert [r.fields for r in records.collect() if r.request_id == 9] == [{"No,te": "a,b", "Age": "43"}]
 
 
 def test_run_clock_does_not_follow_the_local_zone(spark, smallest):

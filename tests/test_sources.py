@@ -34,6 +34,9 @@ def test_land_safety_layouts(spark):
         ("lines.jsonl", '{"a": 1}\n\n   \n{"a": 2}\r'),
         ("arr2.json", '[{"a": 1},\n {"a": 2}, {"a": 3}]'),
         ("bad.jsonl", '{"a": 1\n{"a": 2}'),
+        ("mixed.json", '["x", {"a":1,"a":2}, 2.50,\n "[,]\\"", [1, {"b": "}"}], null]'),
+        ("bad_later.jsonl", '{"a" 1}\n{"a": 2},\n\n{'),
+        ("none.json", "[\n]"),
         ("blank_first.json", '\n\t[{"a": 1, "a": 2},\n{"a": 3}]'),
     ]
     out = landing.land_safety_records(_lines(spark, files)).collect()
@@ -47,6 +50,8 @@ def test_land_safety_layouts(spark):
     assert sorted(by["lines.jsonl"]) == [(1, '{"a": 1}'), (2, '{"a": 2}')]
     assert [json.loads(x)["a"] for _, x in sorted(by["arr2.json"])] == [1, 2, 3]
     assert sorted(by["bad.jsonl"]) == [(1, '{"a": 1'), (2, '{"a": 2}')]
+    assert [x for _, x in sorted(by["mixed.json"])] == ['"x"', '{"a":1,"a":2}', "2.50", '"[,]\\""', '[1, {"b": "}"}]', "null"]
+    assert sorted(by["bad_later.jsonl"]) == [(1, '{"a" 1}'), (2, '{"a": 2},'), (3, "{")] and "none.json" not in by
     assert [json.loads(x) for _, x in sorted(by["blank_first.json"])] == [{"a": 2}, {"a": 3}]
 
 
