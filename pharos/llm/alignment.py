@@ -15,6 +15,7 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from pharos.llm.encoding import SPACE, PieceEncoder, WordEncoder, tokenizer_path
 from pharos.llm.storage import saved
 from pharos.sources.tables import read_table
 
-#: Characters of the documents that form a chunk.
-CHUNK = 6_000_000
+#: Characters of the documents that are encoded together, and of those that form a chunk.
+TOGETHER, CHUNK = 9_000_000, 3_000_000
 _PAIR = np.int64(1 << 32)
 _CHUNKS = {"chunk": pa.int64(), "doc_ids": pa.list_(pa.int64()), "counts": pa.list_(pa.list_(pa.int64())), "groups": pa.list_(pa.string()),
            "windows": pa.list_(pa.int32()), "links": pa.list_(pa.int32()), "link_pairs": pa.list_(pa.int32()),
@@ -168,19 +169,26 @@ def _take(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, order: np
     return values[np.arange(n.sum()) + np.repeat(starts[order] - (np.cumsum(n) - n), n)]
 
 
+def _parts(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring texts with about ``size`` characters each."""
+    part = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)) // size
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return ((start, end) for start, end in zip(edges, edges[1:]) if end > start)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch], words: str, pieces: str) -> Iterator[pa.RecordBatch]:
     sides, number = _sides(words, pieces), TaskContext.get().partitionId() << 32
     for batch in batches:
-        doc_ids, texts = batch.column("doc_id").to_pylist(), [t or "" for t in batch.column("text").to_pylist()]
-        encoded = [side.encoder.encode([before + t for t in texts]) for side, before in zip(sides, (" ", ""))]
-        part = np.cumsum([len(t) for t in texts]) // CHUNK
-        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
-        for start, end in zip(edges, edges[1:]):
-            if end > start:
-                some = [list(islice(side, end - start)) for side in encoded]
-                row = {"chunk": number, **_chunk(doc_ids[start:end], texts[start:end], some, sides)}
+        for from_, to in _parts(batch.column("text"), TOGETHER):
+            some = batch.slice(from_, to - from_)
+            doc_ids, texts = some.column("doc_id").to_pylist(), [t or "" for t in some.column("text").to_pylist()]
+            encoded = [side.encoder.encode([before + t for t in texts]) for side, before in zip(sides, (" ", ""))]
+            for start, end in _parts(some.column("text"), CHUNK):
+                ids = [list(islice(side, end - start)) for side in encoded]
+                row = {"chunk": number, **_chunk(doc_ids[start:end], texts[start:end], ids, sides)}
                 yield pa.RecordBatch.from_arrays([pa.array([row[n]], k) for n, k in _CHUNKS.items()], list(_CHUNKS))
                 number += 1
+            pa.default_memory_pool().release_unused()
 
 
 def _with_counts(chunk: pa.Table, pairs: pa.Table) -> pa.Table:

@@ -114,11 +114,9 @@ class WordEncoder(ByWord):
     """
 
     def __init__(self, path: str, plain: bool = False):
-        self.tokenizer, self.whole = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = plain
-        for tokenizer in (self.tokenizer, self.whole):
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
+        self.tokenizer, self.plain = Tokenizer.from_file(path), plain
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         added = self.tokenizer.get_added_tokens_decoder()
         self.mark_id, self.mark = next(((i, t.content) for i, t in added.items() if t.special), (None, None))
         self.added = [t.content for t in added.values()]
@@ -129,9 +127,12 @@ class WordEncoder(ByWord):
         self.by_word = self.mark is not None and self._agrees()
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        self.tokenizer.encode_special_tokens = self.plain
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _line(self, text: str) -> np.ndarray:
+        """Ids of a line of words; the special token between them is always taken as one."""
+        self.tokenizer.encode_special_tokens = False
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _apart(self, words: list[str]) -> Sequences:
