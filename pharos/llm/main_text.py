@@ -21,7 +21,7 @@ from pharos.sources.tables import read_table
 
 #: Elements that never hold text of an article.
 NO_CONTENT = frozenset("""
-aside audio button canvas datalist dialog embed footer form head header iframe input label menu nav noscript object
+aside audio button canvas datalist dialog embed footer head header iframe input label menu nav noscript object
 script select style svg template textarea title video
 """.split())
 #: Words that make up a class, id or role of what stands around an article, alone or with words of ``PLACES``.
@@ -35,11 +35,14 @@ PLACES = frozenset("""
 area bar block bottom box buttons container content global inner item items left links list main outer page post posts
 primary right secondary section site top wrap wrapper
 """.split())
+#: Shares of the page's text from which an element stays although it is named as beside the article or is a form,
+#: and although it holds comments or is hidden; such an element then wraps the page.
+MOST, NEARLY_ALL = 0.5, 0.9
 #: Elements that are never left out for their name.
 OWN = frozenset("html body article main h1 h2 h3 h4 h5 h6 p".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Score from which a block is text on any page; blocks in a marked article gain it, those beside one lose it twice.
-ENOUGH = 3.0
+#: Score from which a block is text on any page, and in a marked article; blocks beside a marked article lose twice the first.
+ENOUGH, MARKED_ENOUGH = 3.0, 1.0
 #: Elements within a line of text; all others start a new block.
 INLINE = frozenset("""
 a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span
@@ -54,7 +57,11 @@ _LISTS = frozenset(("ul", "ol", "dl", "table"))
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_MAY_HIDE = re.compile(r"hidden|display\s*:\s*none", re.I)
+_NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: Names of readers' comments, such as ``commentlist``, but not ``commentary`` or ``commentator``.
+_COMMENTS = re.compile(r"comment(?!a(?:ry|ri|to)|ing)|disqus")
 _RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "textarea", "title", "noscript", "iframe")}
 _POINTS = re.compile(r"[.,;:!?…。，、！？]")
 
@@ -63,28 +70,52 @@ class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
     free: int  # characters outside links
-    named: tuple[int, ...]  # open elements whose name says that they stand beside an article
+    doubtful: tuple[tuple[int, float], ...]  # number of each open element that may not belong, and the share from which it stays
 
 
-def _beside_article(attributes: str) -> bool:
-    """Whether a whole class, id or role names what stands around an article."""
-    names = (re.findall(r"[a-z]+", name) for found in _NAMES.findall(attributes) for name in "".join(found).lower().split())
-    return any(not AROUND.isdisjoint(words) and AROUND.union(PLACES).issuperset(words) for words in names)
+def _hidden(attributes: str) -> bool:
+    """Whether an element is not shown; the word in a class or other value says nothing."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values = {name.lower(): "".join(value).lower() for name, *value in _ATTRIBUTE.findall(attributes)}
+    return "hidden" in values or values.get("aria-hidden") == "true" or bool(_NOT_SHOWN.search(values.get("style", "")))
+
+
+def _stays_from(tag: str, attributes: str) -> float:
+    """Share of the page's text that an element must hold to stay; 0 if nothing speaks against it.
+
+    A whole class, id or role must name what stands around an article; comments are known by part of a name.
+    """
+    if tag in ("html", "body"):
+        return 0
+    if _hidden(attributes):
+        return NEARLY_ALL
+    if tag in OWN:
+        return 0
+    names = [name for found in _NAMES.findall(attributes) for name in "".join(found).lower().split()]
+    if any(map(_COMMENTS.search, names)):
+        return NEARLY_ALL
+    words = [re.findall(r"[a-z]+", name) for name in names]
+    around = any(not AROUND.isdisjoint(w) and AROUND.union(PLACES).issuperset(w) for w in words)
+    return MOST if around or tag == "form" else 0
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The blocks of text in page order, but for hidden elements and those that never belong to an article."""
-    stack: list[tuple[str, bool, int]] = []  # block elements that are open, whether their text counts, number if named
+    """The blocks of text in page order, but for elements that never belong to an article.
+
+    Of an article's own header, the headings count.
+    """
+    stack: list[tuple[str, bool, tuple | None]] = []  # open block elements, whether their text counts, what makes them doubtful
     out: list[Block] = []
     text: list[str] = []
-    linked, link, number = 0, -1, 0  # characters in links; blocks open where the link began, or -1; named elements so far
+    linked, link, number = 0, -1, 0  # characters in links; blocks open where the link began, or -1; doubtful elements so far
 
     def flush() -> None:
         nonlocal linked
         block = " ".join(unescape("".join(text)).split())
         text.clear()
         if block:
-            out.append(Block(tuple(t for t, _, _ in stack), block, max(0, len(block) - linked), tuple(n for _, _, n in stack if n)))
+            out.append(Block(tuple(t for t, _, _ in stack), block, max(0, len(block) - linked), tuple(d for _, _, d in stack if d)))
         linked = 0
 
     at, muted = 0, 0  # muted: open inline elements that do not count
@@ -113,7 +144,7 @@ def text_blocks(page: str) -> list[Block]:
                 text.append(" ")
             elif closing:
                 muted = max(0, muted - 1)
-            elif tag not in VOID and (muted or _HIDDEN.search(attributes)):
+            elif tag not in VOID and (muted or _hidden(attributes)):
                 muted += 1
             continue
         flush()
@@ -135,17 +166,23 @@ def text_blocks(page: str) -> list[Block]:
                 del stack[k:]
                 break
         if tag not in VOID:
-            counts = (not stack or stack[-1][1]) and tag not in NO_CONTENT and (tag in ("html", "body") or not _HIDDEN.search(attributes))
-            named = counts and tag not in OWN and _beside_article(attributes)
-            number += named
-            stack.append((tag, counts, number if named else 0))
+            counts = (not stack or stack[-1][1] or tag in HEADINGS and _in_own_header(stack)) and tag not in NO_CONTENT
+            share = _stays_from(tag, attributes) if counts else 0
+            number += share > 0
+            stack.append((tag, counts, (number, share) if share else None))
+
+
+def _in_own_header(stack: list[tuple]) -> bool:
+    """Whether the only open element whose text does not count is the header of an article."""
+    mute = next(k for k, (_, counts, _) in enumerate(stack) if not counts)
+    return stack[mute][0] == "header" and "article" in [t for t, _, _ in stack[:mute]] and NO_CONTENT.isdisjoint(t for t, _, _ in stack[mute + 1:])
 
 
-def without_named(blocks: list[Block]) -> list[Block]:
-    """``blocks`` without elements named as standing beside the article, unless they hold half of the page's text."""
-    held = np.bincount([n for b in blocks for n in b.named] or [0], [b.free for b in blocks for _ in b.named] or [0])
+def without_doubtful(blocks: list[Block]) -> list[Block]:
+    """``blocks`` without doubtful elements, unless one holds so much of the page's text that it wraps the page."""
+    held = np.bincount([n for b in blocks for n, _ in b.doubtful] or [0], [b.free for b in blocks for _ in b.doubtful] or [0])
     whole = sum(b.free for b in blocks)
-    return [b for b in blocks if all(2 * held[n] >= whole > 0 for n in b.named)]
+    return [b for b in blocks if all(held[n] >= share * whole > 0 for n, share in b.doubtful)]
 
 
 def path_scores(blocks: list[Block]) -> np.ndarray:
@@ -161,11 +198,12 @@ def path_scores(blocks: list[Block]) -> np.ndarray:
     ratio = sum(np.log1p(np.maximum(x, (np.bincount(path, x) / nodes)[path])) for x in (free, points))
     near = np.exp(-0.5 * np.arange(-2, 3) ** 2)
     scores = np.convolve(ratio, near)[2:-2] / np.convolve(np.ones(len(blocks)), near)[2:-2]
+    scores[ratio == 0] = 0  # a path of nothing but links gains nothing from the text beside it
     for k in range(len(blocks) - 2, -1, -1):
         if not HEADINGS.isdisjoint(blocks[k].path[-1:]):
             scores[k] = max(scores[k], scores[k + 1])
     marked = np.array([not _MARKED.isdisjoint(b.path) for b in blocks])
-    return np.maximum(scores + np.where(marked, ENOUGH, -2 * ENOUGH), 0) if marked.any() else scores
+    return np.maximum(scores + np.where(marked, ENOUGH - MARKED_ENOUGH, -2 * ENOUGH), 0) if marked.any() else scores
 
 
 def threshold(scores: np.ndarray) -> float:
@@ -179,7 +217,7 @@ def threshold(scores: np.ndarray) -> float:
 
 def main_text(page: str | None) -> str:
     """The article of an HTML page, its blocks on lines of their own; empty if the page has none."""
-    blocks = without_named(text_blocks(page or ""))
+    blocks = without_doubtful(text_blocks(page or ""))
     if not blocks:
         return ""
     scores = path_scores(blocks)

@@ -25,6 +25,29 @@ def test_main_text_keeps_what_names_only_resemble():
         assert main_text.main_text(f"<body>{start}{text}{end}</body>") == want
 
 
+PARTS = ["The title", "A first paragraph, long enough to count. It has two sentences.", "A second one, which is also long enough, ends it."]
+ARTICLE = "<h1>{}</h1><p>{}</p><p>{}</p>".format(*PARTS)
+
+
+@pytest.mark.parametrize("page", [
+    "<form action='/x'><input name=state>{}<input type=submit></form>",
+    "<div class='relative hidden md:block'>{}</div>",
+    "<div class='page comments-open'>{}</div>",
+    "<article>{}<div class='user-comments'><p>I liked it, thank you!</p></div></article>",
+    "<article>{}<ol class='commentlist'>" + "<li>I liked it, thank you, it was a long and good read!</li>" * 9 + "</ol></article>",
+    "<article>{}<form><p>Leave your address, please.</p><label>Address</label></form></article>",
+    "<article>{}<div hidden>Not shown.</div><div style='color:red; display: none'>Nor this.</div><div aria-hidden=true>Nor this.</div></article>",
+    "<article>{}<ul>" + "<li><a href='/x'>Another story to read</a></li>" * 9 + "</ul></article>",
+], ids=["form around", "hidden in a class", "comments in a class", "comments", "many comments", "form", "hidden", "links"])
+def test_main_text_of_an_article(page):
+    assert main_text.main_text(f"<body>{page.format(ARTICLE)}</body>").split("\n") == PARTS
+
+
+def test_title_in_an_articles_own_header():
+    page = "<header><h2>The site</h2></header><article><header><h1>{}</h1><nav><h2>Menu</h2></nav>By me</header><p>{}</p><p>{}</p></article>"
+    assert main_text.main_text(page.format(*PARTS)).split("\n") == PARTS
+
+
 def test_main_text_among_links():
     """No mark tells the article, and most blocks are links."""
     links = "<div><ul>" + "".join(f"<li><a href='/{i}'>Section number {i}</a></li>" for i in range(40)) + "</ul></div>"
