@@ -7,6 +7,7 @@ are trained together by stochastic gradient descent.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,17 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharos.llm.ngrams import WordValues, subword_features, word_values
-from pharos.llm.samples import labelled_texts
+from pharos.llm.samples import labelled_rows
 from pharos.sources.tables import read_table
 
 #: Hash buckets and length of the vectors.
 BUCKETS, WIDTH = 1 << 17, 8
 #: Labelled rows to learn from, at most; passes over them and the learning rate at the start.
-LEARN_FROM, PASSES, RATE = 6000, 12, 0.5
-#: Vectors learn so much faster than the layer, as each is seen in few texts.
-VECTOR_RATE = 10
-#: Words of a training text that one pass draws, in runs from anywhere in it.
-DRAWN = 256
+LEARN_FROM, PASSES, RATE = 6000, 4, 0.5
+#: Vectors learn so much faster than the layer, as each is seen in few texts and has a small share in them.
+VECTOR_RATE = 60
 
 
 def cased_words(text: str | None) -> list[bytes]:
@@ -33,11 +32,20 @@ def cased_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").split()
 
 
-def train(texts: list[str], labels: list[int], seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_features(text: str | None) -> tuple[bytes, bytes]:
+    """Distinct features of all words of ``text`` (32-bit numbers), and the share that each has in the text's average."""
+    found = Counter(cased_words(text))
+    features, owners, share = subword_features(list(found), BUCKETS)
+    share = share * np.fromiter(found.values(), np.float64, len(found)) / max(1, found.total())
+    single, at = np.unique(features, return_inverse=True)
+    return single.astype("<i4").tobytes(), np.bincount(at, share[owners], len(single)).astype("<f4").tobytes()
+
+
+def train(features: list[tuple[bytes, bytes]], labels: list[int], seed: int = 7) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Vectors, softmax weights and softmax offsets.
 
-    Each step takes one text; texts of the rarer label come as often as the others. Words of long texts are
-    drawn anew in each pass.
+    ``features`` has the ``text_features`` of each text. Each step takes one whole text; texts of the rarer
+    label come as often as the others. Texts without words teach nothing.
     """
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH))
@@ -49,28 +57,44 @@ def train(texts: list[str], labels: list[int], seed: int = 7) -> tuple[np.ndarra
         return vectors, weights, offsets
     steps = PASSES * max(map(len, groups))
     for step in range(steps):
+        rate = RATE * (1 - step / steps)
         for label in (0, 1):
-            # Split when drawn: the words of all texts at once would take several times the texts' memory.
-            own = cased_words(texts[rng.choice(groups[label])])
-            if not own:
+            single, share = features[rng.choice(groups[label])]
+            if not single:
                 continue
-            start = rng.integers(0, max(1, len(own) - DRAWN + 1))
-            drawn = own[start:start + DRAWN]
-            features, owners, share = subword_features(drawn, BUCKETS)
-            share = share[owners] / len(drawn)
-            mean = share @ vectors[features]
+            single, share = np.frombuffer(single, "<i4"), np.frombuffer(share, "<f4")
+            own = vectors[single]
+            mean = share @ own
             odds = mean @ weights + offsets
             odds = np.exp(odds - odds.max())
             error = odds / odds.sum()
             error[label] -= 1
-            rate = RATE * (1 - step / steps)
             back = weights @ error
             weights -= rate * np.outer(mean, error)
             offsets -= 0.1 * rate * error
-            np.subtract.at(vectors, features, rate * VECTOR_RATE * np.outer(share, back))
+            vectors[single] = own - rate * VECTOR_RATE * np.outer(share, back)
     return vectors, weights, offsets
 
 
+def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), 100):
+            some = batch.slice(at, 100)
+            parts = zip(*map(text_features, some.column("text").to_pylist()))
+            yield pa.RecordBatch.from_arrays([some.column("quality"), *(pa.array(p, pa.binary()) for p in parts)],
+                                             ["quality", "features", "share"])
+
+
+def fitted(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The model learned from ``labels``; tasks turn the texts into features, so the driver holds no texts."""
+    features, quality = [], []
+    for row in labelled_rows(docs, labels, LEARN_FROM).mapInArrow(
+            _featured, "quality int, features binary, share binary").toLocalIterator():
+        features.append((bytes(row.features), bytes(row.share)))
+        quality.append(row.quality)
+    return train(features, quality)
+
+
 def _score(batches: Iterator[pa.RecordBatch], worth: np.ndarray, offset: float) -> Iterator[pa.RecordBatch]:
     """Scores of whole texts. ``worth`` is what each feature's vector adds to the odds of label 1.
 
@@ -104,6 +128,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quality score of every document, learned from labelled documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").filter(~held_out("doc_id"))
-    texts, quality = labelled_texts(docs, labels, LEARN_FROM)
-    return score_quality(docs, train(texts, quality)).select(
+    return score_quality(docs, fitted(docs, labels)).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

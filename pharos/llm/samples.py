@@ -25,12 +25,3 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     # At most about ``limit`` small rows, so they can be broadcast; other documents are then not shuffled.
     return (docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).select("id", "text", "quality", "fold")
             .repartition(PARTS, "id").dropDuplicates(["id"]).sortWithinPartitions("id"))
-
-
-def labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[list[str], list[int]]:
-    """Texts and labels (0 or 1) of ``labelled_rows``."""
-    texts, quality = [], []
-    for row in labelled_rows(docs, labels, limit).toLocalIterator():
-        texts.append(row.text or "")
-        quality.append(row.quality)
-    return texts, quality

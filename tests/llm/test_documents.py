@@ -213,7 +213,7 @@ def labelled(n):
 
 def test_quality_embeddings_on_unseen_texts(spark, none):
     texts, labels = labelled(40)
-    model = quality_embeddings.train(texts[5:75], labels[5:75])
+    model = quality_embeddings.train([quality_embeddings.text_features(t) for t in texts[5:75]], labels[5:75])
     frame = spark.createDataFrame(list(enumerate(texts[:5] + texts[75:] + [None, ""])), "doc_id long, text string")
     scores = {r.doc_id: r.score for r in quality_embeddings.score_quality(frame, model).collect()}
     assert all(scores[i] > 0.5 for i in range(5)) and all(scores[i] < 0.5 for i in range(5, 10)) and 0 <= scores[10] == scores[11] <= 1
