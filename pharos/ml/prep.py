@@ -22,6 +22,8 @@ from pharos.functions.numbers import is_number_text
 #: Added by ``Preparation.encode``: the slot of each categorical value (-1 if unseen), and the filled numbers.
 SLOTS, NUMBERS = "__slots", "__numbers"
 FEATURES = "features"
+#: Accuracy of the percentiles between which an exact median is looked for.
+MEDIAN_ACCURACY = 10_000
 
 
 def infer_roles(df: DataFrame, target: str) -> list[tuple[str, str]]:
@@ -57,22 +59,29 @@ def mode_values(train: DataFrame, cols: list[str]) -> dict[str, tuple[str, int]]
 def median_values(train: DataFrame, cols: list[str]) -> dict[str, tuple[float, int]]:
     """Exact median per column (mean of the middle pair for an even count) and the non-null count.
 
-    Computed from the per-(column, value) count table with running totals, so memory follows the number of
-    distinct values (bounded by measurement precision for clinical measures), not the number of rows.
+    Selection by rank: approximate percentiles on both sides of the middle bound a narrow range that holds it, and
+    counts tell how many values lie below. Only the distinct values of that range are put in order.
     """
     if not cols:
         return {}
-    counts = _stacked(train, cols, "double").groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column").orderBy("v")
-    cum = (counts.withColumn("hi", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("lo", F.col("hi") - F.col("n"))
-           .withColumn("total", F.sum("n").over(Window.partitionBy("column"))))
-    k1, k2 = F.floor((F.col("total") - 1) / 2), F.floor(F.col("total") / 2)
-    picked = cum.groupBy("column").agg(
-        F.max(F.when((F.col("lo") <= k1) & (k1 < F.col("hi")), F.col("v"))).alias("a"),
-        F.max(F.when((F.col("lo") <= k2) & (k2 < F.col("hi")), F.col("v"))).alias("b"),
-        F.max("total").alias("total"),
-    )
+    values = _stacked(train, cols, "double")
+    # The rank error is at most n / MEDIAN_ACCURACY, a tenth of the distance from the middle.
+    away = 10 / MEDIAN_ACCURACY
+    ranges = values.groupBy("column").agg(
+        F.percentile_approx("v", [0.5 - away, 0.5 + away], MEDIAN_ACCURACY).alias("ends"), F.min("v").alias("least"),
+        F.max("v").alias("most"), F.count(F.lit(1)).alias("total"))
+    # So few values that the middle may lie beside both percentiles are taken whole.
+    few = F.col("total") < MEDIAN_ACCURACY
+    ranges = ranges.select("column", "total", F.when(few, F.col("least")).otherwise(F.col("ends")[0]).alias("low"),
+                           F.when(few, F.col("most")).otherwise(F.col("ends")[1]).alias("high"))
+    # One row per column. Values below the range are counted together, under null.
+    near = values.join(F.broadcast(ranges), "column").filter("v <= high")
+    counts = near.groupBy("column", "total", F.when(F.col("v") >= F.col("low"), F.col("v")).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("column").orderBy(F.col("v").asc_nulls_first()))
+    ranked = counts.withColumn("upto", upto)
+    middle = lambda rank: F.min(F.when(F.col("upto") > F.floor(rank), F.col("v")))
+    picked = ranked.groupBy("column").agg(middle((F.col("total") - 1) / 2).alias("a"), middle(F.col("total") / 2).alias("b"),
+                                          F.max("total").alias("total"))
     return {r[0]: ((r[1] + r[2]) / 2.0, int(r[3])) for r in picked.collect()}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -58,6 +59,23 @@ def full_build_from(trials_loaded: DataFrame, safety_loaded: DataFrame) -> FullB
                      features.derive_features_full(joined))
 
 
+def written_build(build: FullBuild, root: str) -> FullBuild:
+    """``build`` with its loaded and cleaned rows written under ``root`` and read back.
+
+    Each stage then starts from the one before, and counting a written stage reads no rows.
+    """
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(root, "stages", name)
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    t_loaded, s_loaded = written(build.trials_loaded, "trials_loaded"), written(build.safety_loaded, "safety_loaded")
+    loaded = full_build_from(t_loaded, s_loaded)
+    t_clean, s_clean = written(loaded.trials_clean, "trials_clean"), written(loaded.safety_clean, "safety_clean")
+    joined = features.join_on_keys(t_clean, s_clean)
+    return FullBuild(t_loaded, s_loaded, t_clean, s_clean, joined, features.derive_features_full(joined))
+
+
 def ml_ready_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the full build, without its side effects."""
     return full_build(trial_lines(spark, data_dir), safety_lines(spark, data_dir)).ml_ready

@@ -11,6 +11,7 @@ from pharos.functions.numbers import unusable_number
 from pharos.functions.text import strip_ws, title_case
 from pharos.operators import clean
 from pharos.plans import common, parsing
+from pharos.session import workspace
 from pharos.sources import landing
 from pharos.spec import JOIN_KEYS, MAX_EVENT_DAYS, SAFETY_COLUMNS, SEVERITY_LABELS, TRIAL_COLUMNS, TRIAL_NUMERIC
 
@@ -154,9 +155,9 @@ def approx_patients_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and business columns after each stage of the full build, from one pass per stage."""
+    """Rows and business columns after each stage of the full build."""
     build = common.full_build(common.trial_lines(spark, data_dir), common.safety_lines(spark, data_dir))
-    return stage_counts_of(build)
+    return stage_counts_of(common.written_build(build, workspace(spark, "stage-counts")))
 
 
 def stage_counts_of(build: common.FullBuild) -> DataFrame:

@@ -13,6 +13,17 @@ def test_fill_values_and_slots(spark):
     assert prep.median_values(df, ["x"]) == {"x": (2.5, 4)}
 
 
+def test_median_of_many_values(spark, monkeypatch):
+    """Medians found by rank equal those of all values in order, with ties, an even count, nulls and an empty column."""
+    monkeypatch.setattr(prep, "MEDIAN_ACCURACY", 500)
+    rng = np.random.default_rng(5)
+    for n in (499, 500, 4001, 4002):
+        spread, ties = rng.lognormal(0, 3, n), rng.integers(0, 2, n).astype(float)
+        rows = [(float(a), float(b), None) for a, b in zip(spread, ties)] + [(None, None, None)] * 7
+        found = prep.median_values(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"])
+        assert found == {"a": (float(np.median(spread)), n), "b": (float(np.median(ties)), n)}
+
+
 def test_vocabulary_and_vectors(spark, tmp_path):
     rng = random.Random(3)
     rows = [(rng.choice(["b", "a", "é", "Z", None]), str(rng.randint(0, 300)), float(i)) for i in range(500)] + [("", "x", None)]
