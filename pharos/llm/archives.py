@@ -88,10 +88,10 @@ def _arc_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content").to_pylist():
             rows = []
-            for r in read_arc(content or b""):
+            for place, r in enumerate(read_arc(content or b"")):
                 head, payload = _http_parts(r["data"])
                 digest = hashlib.sha1(payload).hexdigest()
-                name = hashlib.sha1(f"{r['url']} {r['archive-date']} {digest} ".encode() + head).digest()[:16]
+                name = hashlib.sha1(f"{r['url']} {r['archive-date']} {digest} {place} ".encode() + head).digest()[:16]
                 rows.append({"record_id": f"<urn:uuid:{uuid.UUID(bytes=name)}>", "url": r["url"], "ip": r["ip-address"],
                              "date": _iso_date(r["archive-date"]), "head": head, "payload": payload,
                              "payload_bytes": len(payload), "payload_digest": digest})
@@ -105,7 +105,8 @@ def _arc_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def arc_records(archives: DataFrame) -> DataFrame:
     """Records of ARC files given as rows with ``content``, as Spark's ``binaryFile`` reads them.
 
-    Captures alike in address, time, headers and payload get the same identifier. A null or empty file has no
+    Captures alike in address, time, headers and payload get the same identifier only if they also have the same
+    place in their files, so a capture repeated in one file is a record of its own. A null or empty file has no
     records; a damaged one fails the job.
     """
     return archives.select("content").mapInArrow(_arc_rows, ARC_SCHEMA)

@@ -85,5 +85,9 @@ def test_arc_to_warc(spark, tmp_path):
     assert out["1"].refers_to == out["4"].record_id and bytes(out["4"].payload) == large
     for k, body in (("1", large), ("2", small), ("3", b""), ("4", large)):
         assert (out[k].payload_bytes, out[k].payload_digest, out[k].date) == (len(body), hashlib.sha1(body).hexdigest(), "2002-03-01T00:00:00Z")
+    twice = archives.arc_records(spark.createDataFrame([(arc(1, [(1, large), (1, large)]),)], "content binary"))
+    archives.write_warc(twice, str(tmp_path / "t"), twice["url"])
+    a, b = sorted(archives.read_warc(spark, str(tmp_path / "t")).collect(), key=lambda r: r.record_type)
+    assert (a.record_type, b.record_type, b.refers_to) == ("response", "revisit", a.record_id)
     with pytest.raises(ValueError):
         list(archives.read_arc(arc(1, [(1, small)])[:-2]))
