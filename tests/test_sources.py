@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pharos.functions.json_text import is_single_json
+from pharos.operators import clean
 from pharos.sources import landing, safety, trials
 
 T0 = dt.datetime(2024, 1, 1)
@@ -95,3 +96,18 @@ def test_read_trial_files_own_header(spark):
     r = trials.read_trial_files(df).filter(F.col("line_no") == 2).first()
     assert (r.StudyID, r.PatientID, r.EnrolledDate, r.Age) == ("S1", "P1", "2023-01-01", None)
     assert trials.read_trial_files(df).count() == 1
+
+
+def _times_planned(df, function):
+    return df._jdf.queryExecution().optimizedPlan().toString().lower().count(function)
+
+
+def test_filters_on_fields_do_not_parse_records_again(spark):
+    events = _lines(spark, [("e.jsonl", '{"StudyID": "S", "PatientID": "P", "DrugName": "D", "EventDurationDays": "5", "Severity": "mild"}\n\n')])
+    cleaned = clean.clean_safety_full(safety.parse_safety_records(landing.land_safety_records(events)))
+    assert _times_planned(cleaned, "from_json(") == 1
+    assert [(r.StudyID, r.EventDurationDays, r.Severity, r.EventType) for r in cleaned.collect()] == [("S", 5.0, "Mild", None)]
+    enrolled = _lines(spark, [("t.csv", "header\nS,P,D,40\n")], "raw_csv")
+    parsed = trials.parse_trial_lines(landing.land_trial_lines(enrolled)).dropna(subset=["StudyID", "PatientID"])
+    assert _times_planned(parsed, "from_csv(") == 1
+    assert [(r.StudyID, r.Age, r.BMI) for r in parsed.collect()] == [("S", "40", None)]
