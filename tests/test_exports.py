@@ -48,3 +48,11 @@ def test_run_clock_does_not_follow_the_local_zone(spark, smallest):
     finally:
         os.environ.pop("TZ") if before is None else os.environ.update(TZ=before)
         time.tzset()
+
+
+def test_request_lines_are_parsed_once(spark):
+    header, line = ",".join(f"f{i}" for i in range(30)), ",".join(str(i) for i in range(30))
+    requests = spark.createDataFrame([(1, None, "text/csv", f"{header}\n{line}\n{line}")], "request_id long, received_at timestamp, content_type string, body string")
+    records, _ = decode_requests(requests)
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") <= 2
+    assert [(r.position, len(r.fields), r.fields["f29"]) for r in records.orderBy("position").collect()] == [(0, 30, "29"), (1, 30, "29")]
