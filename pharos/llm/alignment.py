@@ -220,7 +220,7 @@ def align_tokenizers(docs: DataFrame, words: str, pieces: str) -> DataFrame:
     highest such count of its first id. ``groups_sha256`` identifies the groups. Null and empty texts, and those that a
     tokenizer does not give back byte for byte, have zeros and an empty hash. Every row counts as a document.
     """
-    chunks = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: _chunks(b, words, pieces), _CHUNKS_SQL), "aligned-chunks")
+    chunks = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda b: _chunks(b, words, pieces), _CHUNKS_SQL), "aligned-chunks", large_rows=True)
     held = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "documents")).alias("place", "p")).select(
         "chunk", "place", F.col("p.pairs").alias("pair"), F.col("p.documents").alias("n"))
     counts = held.groupBy("pair").agg(F.sum("n").alias("n")).withColumn("first_id", F.shiftright("pair", 32))

@@ -11,13 +11,18 @@ from pharos.session import workspace
 ID_NUMBERS = 1 << 20
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+#: For rows of megabytes: Parquet looks at the size of what it holds after each row, not only after a hundred.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.block.size": 32 << 20}
+
+
+def saved(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """``df`` written once under the session's shared checkpoint folder and read back.
 
-    Later steps then neither repeat the work nor depend on the executors that did it.
+    Later steps then neither repeat the work nor depend on the executors that did it. With ``large_rows`` a task holds
+    some 32 MB of rows at a time, both when it writes them and when it reads them.
     """
     path = workspace(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**_LARGE_ROWS if large_rows else {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,11 +4,14 @@ import collections
 import hashlib
 import random
 
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pharos.llm import alignment, encoding
+from pharos.llm.storage import saved
 
 WORDS, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -59,3 +62,12 @@ def test_equals_comparing_all_tokens(spark, chunk, monkeypatch):
     out = alignment.align_tokenizers(docs, *paths).collect()
     assert collections.Counter(map(tuple, out)) == collections.Counter((r[0], *w) for r, w in zip(rows, plainly(texts)))
     assert alignment.align_tokenizers(docs.limit(0), *paths).count() == 0
+
+
+def test_large_rows_are_not_gathered(spark):
+    """Rows of 8 MB each go to row groups of a few rows, so that a task holds no more of them."""
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(1_000_000)), lambda i: F.xxhash64(i, "id"))
+    back = saved(spark.range(0, 12, 1, 1).select("id", numbers.alias("numbers")), "large-rows", large_rows=True)
+    file = pq.ParquetFile(back.inputFiles()[0].removeprefix("file://"))
+    assert max(file.metadata.row_group(i).num_rows for i in range(file.num_row_groups)) <= 6
+    assert back.agg(F.sum(F.size("numbers"))).first()[0] == 12_000_000
