@@ -9,6 +9,7 @@ from pharos.ml.scoring import decode_requests
 from pharos.operators.snapshots import stamp
 from pharos.plans.build import stratified_split, write_split_csv
 from pharos.plans.common import latest_landing_time
+from pharos.plans.scoring import feature_drift
 
 
 def test_split_files_keep_texts(spark, tmp_path):
@@ -60,3 +61,8 @@ def test_request_lines_are_parsed_once(spark):
 
 def test_split_does_not_build_the_dataset_again(spark, smallest):
     assert "from_json(" not in stratified_split(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_drift_reads_parsed_rows(spark, smallest):
+    plan = feature_drift(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json(" not in plan and "from_csv(" not in plan
