@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from pharos.ml import knn, models, prep
+from pharos.ml import knn, logistic, models, prep
 
 
 def test_fill_values_and_slots(spark):
@@ -107,3 +107,29 @@ def test_candidates_beat_the_majority_and_survive_saving(spark, tmp_path, name):
     assert sorted(fitted.predict(test).collect()) == sorted(again.predict(test).collect())
     with pytest.raises(FileNotFoundError):
         models.load_model(str(tmp_path / "nowhere"))
+
+
+def test_logistic_regression_finds_the_least_loss_and_shares_no_rare_value(spark, tmp_path, monkeypatch):
+    """No coefficient can be changed to lower the loss, and only a common patient is among the shared ones."""
+    monkeypatch.setattr(logistic, "GROUP_ROWS", 40)
+    monkeypatch.setattr(logistic, "TOLERANCE", 1e-13)
+    # Patients, arms and labels are made up for the test; one patient has far more rows than the others.
+    rng = random.Random(11)
+    rows = [(f"p{rng.randint(0, 90)}" if i % 6 else "often", rng.choice("uvw"), rng.gauss(170, 9), 3.0) for i in range(400)]
+    rows = [(p, c, x, z, rng.choice(["Low", "High"] if p[-1] in "135" else ["Low", "Mid", "High" if x > 170 else "Low"])) for p, c, x, z in rows]
+    df = spark.createDataFrame(rows, "p string, c string, x double, z double, y string")
+    roles = [("c", "categorical"), ("p", "categorical"), ("x", "numeric"), ("z", "numeric")]
+    fitted_prep = prep.fit_preparation(df, roles, str(tmp_path / "vocabulary"))
+    weights = models.balanced_weights(df, "y")
+    encoded = models.with_weights(models.label_index(fitted_prep.encode(df), "y", sorted(weights)), "y", weights)
+    found = logistic.fit(encoded, fitted_prep, 3, models.LABEL, models.WEIGHT)
+    assert len(found.slots) == 3 + 1 and found.own.count() == fitted_prep.n_slots - 4
+
+    own = {r.slot: r.own for r in found.own.collect()} | dict(zip(found.slots.tolist(), found.shared.T))
+    coefficients = np.array([own[i] for i in range(fitted_prep.n_slots)] + list(found.shared.T[4:6]))
+    rows = fitted_prep.vectors(encoded).select(prep.FEATURES, models.LABEL, models.WEIGHT).collect()
+    x, label, weight = np.array([r[0].toArray() for r in rows]), np.array([int(r[1]) for r in rows]), np.array([r[2] for r in rows])
+    chance = np.exp(x @ coefficients + found.shared[:, -1])
+    wrong = (chance / chance.sum(1, keepdims=True) - np.eye(3)[label]) * weight[:, None]
+    slope = x.T @ wrong + coefficients
+    assert np.abs(slope / np.linalg.norm(x, axis=0)[:, None]).max() < 1e-3 and np.abs(wrong.sum(0)).max() < 1e-3
