@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharos.operators.incremental import LayeredTables, first_load_inserts, require_rows_per_load
+from pharos.operators.incremental import LayeredTables, first_load_inserts
 from pharos.plans import common
 from pharos.sources import landing, safety, trials
 from pharos.spec import SAFETY_COLUMNS, SAFETY_OPTIONAL, SAFETY_PSA_KEYS, TRIAL_COLUMNS, TRIAL_PSA_KEYS
@@ -25,9 +25,8 @@ def staged_safety(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, raw: DataFrame, staged: DataFrame, name: str, keys: list[str], view: str):
-    require_rows_per_load(raw, staged)
     layers = LayeredTables.in_workspace(spark, name, keys)
-    psa = layers.backfill(staged)
+    psa = layers.backfill(staged, received=raw)
     layers.audit_view(view, columns=staged.columns)
     return layers, psa
 

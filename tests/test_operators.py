@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pharos.ml import metrics
 from pharos.operators import clean, split
 from pharos.operators.incremental import LayeredTables, first_load_inserts
+from pharos.plans import ingest
 from pharos.spec import JOIN_KEYS
 
 T1, T2, T3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
@@ -64,6 +65,22 @@ def test_first_load_inserts_matches_sequential_loads(spark, tmp_path):
     assert sorted(r.id for r in again.collect()) == [3]
 
 
+def test_loads_are_parsed_once_and_an_empty_one_stops_before_the_insert(spark):
+    raw = spark.createDataFrame([(i, "S", str(i % 3), t) for i, t in enumerate([T1, T1, T2, T3, T3])],
+                                "id long, StudyID string, PatientID string, created_at timestamp")
+    parsed = spark.sparkContext.accumulator(0)
+
+    def parse(i):
+        parsed.add(1)
+        return i >= 0
+
+    load = lambda rows: ingest._loaded(spark, raw, rows, "once", ["StudyID", "PatientID"], "once_audit")[1]
+    assert sorted(r.id for r in load(raw.filter(F.udf(parse, "boolean")("id"))).collect()) == [0, 1, 2]
+    assert parsed.value == 5
+    with pytest.raises(ValueError, match="no rows"):
+        load(raw.filter("id <> 2"))
+
+
 def test_stratified_split_quotas(spark):
     rows = [(f"r{i}", "A") for i in range(50)] + [(f"r{i}", "B") for i in range(30)] + [(f"r{i}", "C") for i in range(20)]
     df = spark.createDataFrame(rows, "id string, label string")
