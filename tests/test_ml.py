@@ -133,3 +133,35 @@ def test_logistic_regression_finds_the_least_loss_and_shares_no_rare_value(spark
     wrong = (chance / chance.sum(1, keepdims=True) - np.eye(3)[label]) * weight[:, None]
     slope = x.T @ wrong + coefficients
     assert np.abs(slope / np.linalg.norm(x, axis=0)[:, None]).max() < 1e-3 and np.abs(wrong.sum(0)).max() < 1e-3
+
+
+def test_logistic_regression_needs_few_passes_where_features_depend_on_each_other(spark, tmp_path, monkeypatch):
+    """Knowing how features bend the loss jointly saves most passes over the rows, for the same coefficients."""
+    # Made-up patients: the group follows the age, and the weight follows the height.
+    rng = random.Random(2)
+    rows = [(f"p{i % 150}", rng.uniform(20, 80), rng.gauss(170, 9), rng.choice(["Low", "Mid", "High"])) for i in range(600)]
+    rows = [(p, "young" if a < 45 else "old", str(int(a) // 5), a, h, h * 0.9 - 80 + rng.gauss(0, 1), "High" if a + h > 235 else y)
+            for p, a, h, y in rows]
+    df = spark.createDataFrame(rows, "p string, g string, d string, age double, height double, weight double, y string")
+    roles = [("p", "categorical"), ("g", "categorical"), ("d", "categorical"), ("age", "numeric"), ("height", "numeric"), ("weight", "numeric")]
+    fitted_prep = prep.fit_preparation(df, roles, str(tmp_path / "vocabulary"))
+    weights = models.balanced_weights(df, "y")
+    encoded = models.with_weights(models.label_index(fitted_prep.encode(df), "y", sorted(weights)), "y", weights)
+    passes, minimize = [], logistic.minimize
+
+    def counted(loss, at, most, *guide):
+        calls = []
+        for more in ((), guide):
+            calls.append(0)
+
+            def counting(x):
+                calls[-1] += 1
+                return loss(x)
+
+            found = minimize(counting, at, most, *more)
+        passes.extend(calls)
+        return found
+
+    monkeypatch.setattr(logistic, "minimize", counted)
+    logistic.fit(encoded, fitted_prep, 3, models.LABEL, models.WEIGHT)
+    assert passes[1] < 0.6 * passes[0]
