@@ -59,6 +59,13 @@ def test_history_first_runs_equal_prefix_builds(spark, smallest):
         assert sorted(map(tuple, run.collect()), key=str) == sorted(map(tuple, prefix.collect()), key=str)
 
 
+def test_history_stores_a_row_once(spark, smallest, tmp_path):
+    added, runs = build.write_history(common.trial_lines(spark, smallest), common.safety_lines(spark, smallest), str(tmp_path))
+    history = build.run_rows(added, runs)
+    assert added.count() == common.ml_ready_full(spark, smallest).count() < history.count()
+    assert {p.name.partition("=")[0] for p in (tmp_path / "ml_ready").iterdir() if p.is_dir()} == {"load_time"}
+
+
 def test_psa_replay_and_key_loss(spark, smallest):
     psa = ingest.ingest_trials_psa(spark, smallest)
     assert psa.count() > 0
