@@ -11,6 +11,7 @@ from pharos.operators.snapshots import stamp
 from pharos.plans.build import stratified_split, write_split_csv
 from pharos.plans.common import latest_landing_time
 from pharos.plans.scoring import feature_drift
+from pharos.plans.training import impute_median, impute_mode
 
 
 def test_split_files_keep_texts(spark, tmp_path):
@@ -69,6 +70,11 @@ def test_split_hashes_rows_once(spark, smallest):
     assert stratified_split(spark, smallest)._jdf.queryExecution().optimizedPlan().toString().count("sha2(") == 1
 
 
+def test_fill_values_need_no_encoded_rows(spark, smallest, monkeypatch):
+    monkeypatch.setattr(prep, "write_vocabulary", None)
+    assert {r.column for r in impute_mode(spark, smallest).collect()}.isdisjoint(r.column for r in impute_median(spark, smallest).collect())
+
+
 def test_numbers_that_read_back_as_text(spark):
     rows = spark.createDataFrame([(1, 1e-9, float("inf"), "1"), (None, None, 2.0, " 2.5 ")], "a int, b double, c double, d string")
     assert prep.infer_roles(rows, "none") == [("a", "numeric"), ("b", "numeric"), ("c", "categorical"), ("d", "numeric")]
